@@ -43,16 +43,16 @@ def trailing_window(raw: DataFrame, as_of: dt.datetime, hours: int = WINDOW_HOUR
     return raw.where(cond)
 
 
-def reading_partials(staged: DataFrame, *extra_keys) -> DataFrame:
-    """Mergeable partials per fact group (and any extra keys)."""
+def reading_partials(staged: DataFrame, *extra_keys: str, extra_aggs=()) -> DataFrame:
+    """Mergeable partials per fact group (and any extra key columns of
+    ``staged``), plus any extra aggregates over staged columns."""
     inputs = staged.select(
         F.col("id").alias("bike_point_id"), "common_name", "terminal_name", "lat", "lon",
         floor_hour(F.col("ingested_at")).alias("hour_timestamp"),
-        *extra_keys,
+        "ingested_at", *extra_keys,
         *reading_inputs(),
     )
-    extra_names = [n for n in inputs.columns[6:6 + len(extra_keys)]]
-    return inputs.groupBy(*FACT_KEYS, *extra_names).agg(*partial_aggregates())
+    return inputs.groupBy(*FACT_KEYS, *extra_keys).agg(*partial_aggregates(), *extra_aggs)
 
 
 def finish(partials: DataFrame, *carry: str) -> DataFrame:
