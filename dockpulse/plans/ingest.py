@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.schemas import RAW_READINGS
+from dockpulse.schemas import RAW_COLUMNS, RAW_READINGS
 from dockpulse.sources import feed
 from dockpulse.sources.tables import append_rows, ensure_table, path_exists
 
@@ -28,9 +28,9 @@ class RawHistory:
     archive_paths: list[str] = field(default_factory=list)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        frames = [spark.read.schema(RAW_READINGS).parquet(p) for p in self.archive_paths]
+        frames = [spark.read.schema(RAW_READINGS).parquet(p).select(*RAW_COLUMNS) for p in self.archive_paths]
         if path_exists(spark, self.live_path):
-            frames.append(spark.read.schema(RAW_READINGS).parquet(self.live_path))
+            frames.append(spark.read.schema(RAW_READINGS).parquet(self.live_path).select(*RAW_COLUMNS))
         if not frames:
             return spark.createDataFrame([], RAW_READINGS)
         out = frames[0]

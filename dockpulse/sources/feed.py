@@ -36,34 +36,43 @@ STATION_OBJECT = T.StructType([
 ])
 
 
-def _is_object(text: Column) -> Column:
-    parsed = F.try_parse_json(text)
-    return parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT") & F.trim(text).endswith("}")
-
-
 def _lines(body: Column) -> Column:
     return F.filter(F.split(body, "\n"), lambda line: F.trim(line) != "")
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``valid``, ``reason`` (unparseable, bad_shape or NULL) and
-    ``stations`` (station objects in a valid file, else NULL)."""
-    body = F.col("body")
-    whole = F.try_parse_json(body)
-    elements = F.try_variant_get(whole, "$", "array<variant>")
+    ``stations`` (station objects in a valid file, else NULL).
+
+    Each body, or each line of a JSON-lines body, is parsed once; later
+    steps refer to the parsed columns by name.
+    """
+    is_lines = F.col("content_type") == JSON_LINES
+    parsed = payloads.select(
+        "*",
+        F.when(~is_lines, F.try_parse_json("body")).alias("_whole"),
+        F.when(is_lines, F.transform(
+            _lines(F.col("body")), lambda line: F.struct(line.alias("text"), F.try_parse_json(line).alias("v"))
+        )).alias("_parsed_lines"),
+    ).withColumn("_elements", F.try_variant_get(F.col("_whole"), "$", "array<variant>"))
     array_ok = (
-        whole.isNotNull() & elements.isNotNull() & F.trim(body).endswith("]")
-        & F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+        F.col("_whole").isNotNull() & F.col("_elements").isNotNull() & F.trim("body").endswith("]")
+        & F.forall("_elements", lambda e: F.schema_of_variant(e).startswith("OBJECT"))
     )
-    lines = _lines(body)
-    lines_parse = F.forall(lines, lambda line: F.try_parse_json(line).isNotNull())
-    lines_ok = F.forall(lines, _is_object)
-    is_lines = F.col("content_type") == JSON_LINES
-    valid = F.when(is_lines, lines_ok).otherwise(F.coalesce(array_ok, F.lit(False)))
-    unparseable = F.when(is_lines, ~lines_parse).otherwise(whole.isNull())
-    reason = F.when(valid, F.lit(None).cast("string")).when(unparseable, "unparseable").otherwise("bad_shape")
-    stations = F.when(valid, F.when(is_lines, F.size(lines)).otherwise(F.size(elements))).cast("long")
-    return payloads.withColumn("valid", valid).withColumn("reason", reason).withColumn("stations", stations)
+    lines_parse = F.forall("_parsed_lines", lambda x: x["v"].isNotNull())
+    lines_ok = F.forall(
+        "_parsed_lines",
+        lambda x: x["v"].isNotNull() & F.schema_of_variant(x["v"]).startswith("OBJECT") & F.trim(x["text"]).endswith("}"),
+    )
+    flags = parsed.select(
+        *payloads.columns, "_elements", "_parsed_lines",
+        F.when(is_lines, lines_ok).otherwise(F.coalesce(array_ok, F.lit(False))).alias("valid"),
+        F.when(is_lines, ~lines_parse).otherwise(F.col("_whole").isNull()).alias("_unparseable"),
+    )
+    reason = F.when(F.col("valid"), F.lit(None).cast("string")).when(F.col("_unparseable"), "unparseable").otherwise("bad_shape")
+    count = F.when(is_lines, F.size("_parsed_lines")).otherwise(F.size("_elements"))
+    stations = F.when(F.col("valid"), count).cast("long")
+    return flags.select(*payloads.columns, "valid", reason.alias("reason"), stations.alias("stations"))
 
 
 def station_objects(validated: DataFrame) -> Column:
