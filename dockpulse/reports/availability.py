@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import availability as av
 from dockpulse.operators.snapshot import latest_snapshot
 from dockpulse.reports.marts import (
+    STAGED_READINGS_SQL,
     AVAILABILITY_SNAPSHOT_SQL,
     HOURLY_FACT_SQL,
     HOURLY_HISTORY_SQL,
     fact_for,
     history_for,
+    rollup_sql,
     snapshot_for,
 )
+from dockpulse.schemas import MEASURE_COLUMNS
 
 # The station the single-station trend reports on: the network's hub.
 TREND_STATION = "BikePoints_1"
@@ -254,3 +259,51 @@ def trend_series_report(spark: SparkSession, tables: str) -> DataFrame:
 def station_trend_report(spark: SparkSession, tables: str) -> DataFrame:
     """The hub station's hourly trend, oldest first."""
     return av.station_trend(fact_for(spark, tables), TREND_STATION)
+
+
+# The two refresh times compared by the fact-change report: the run at the
+# end of the history and one fifty minutes earlier, off the hour.
+CHANGES_BEFORE = dt.datetime(2026, 3, 15, 23, 10, 0)
+CHANGES_AFTER = dt.datetime(2026, 3, 16, 0, 0, 0)
+
+_FACT_BEFORE_SQL = rollup_sql(STAGED_READINGS_SQL, "ingested_at >= TIMESTAMP '2026-03-14 23:10:00'")
+_FACT_AFTER_SQL = rollup_sql(STAGED_READINGS_SQL, "ingested_at >= TIMESTAMP '2026-03-15 00:00:00'")
+
+FACT_CHANGES_BETWEEN_SQL = f"""
+WITH b AS ({_FACT_BEFORE_SQL}), a AS ({_FACT_AFTER_SQL})
+SELECT * FROM (
+  SELECT
+    CASE WHEN b.bike_point_id IS NULL AND b.hour_timestamp IS NULL THEN a.bike_point_id ELSE b.bike_point_id END AS bike_point_id,
+    CASE WHEN b.hour_timestamp IS NULL THEN a.common_name ELSE b.common_name END AS common_name,
+    CASE WHEN b.hour_timestamp IS NULL THEN a.terminal_name ELSE b.terminal_name END AS terminal_name,
+    CASE WHEN b.hour_timestamp IS NULL THEN a.lat ELSE b.lat END AS lat,
+    CASE WHEN b.hour_timestamp IS NULL THEN a.lon ELSE b.lon END AS lon,
+    coalesce(b.hour_timestamp, a.hour_timestamp) AS hour_timestamp,
+    CASE WHEN b.hour_timestamp IS NULL THEN 'added' WHEN a.hour_timestamp IS NULL THEN 'removed'
+         WHEN struct_pack({', '.join(f'{c} := b.{c}' for c in MEASURE_COLUMNS)})
+              IS DISTINCT FROM struct_pack({', '.join(f'{c} := a.{c}' for c in MEASURE_COLUMNS)}) THEN 'changed' END AS change,
+    b.avg_bikes_available AS bikes_before, a.avg_bikes_available AS bikes_after,
+    b.avg_availability_pct AS pct_before, a.avg_availability_pct AS pct_after
+  FROM b FULL OUTER JOIN a
+    ON b.bike_point_id IS NOT DISTINCT FROM a.bike_point_id AND b.common_name IS NOT DISTINCT FROM a.common_name
+   AND b.terminal_name IS NOT DISTINCT FROM a.terminal_name AND b.lat IS NOT DISTINCT FROM a.lat
+   AND b.lon IS NOT DISTINCT FROM a.lon AND b.hour_timestamp IS NOT DISTINCT FROM a.hour_timestamp
+) WHERE change IS NOT NULL
+"""
+
+
+def fact_changes_between_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What changed in the hourly fact between two refresh times."""
+    from dockpulse.operators.changes import fact_changes
+
+    return fact_changes(fact_for(spark, tables, CHANGES_BEFORE), fact_for(spark, tables, CHANGES_AFTER))
+
+
+def approx_station_count_by_day_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct stations per day of the raw history."""
+    from dockpulse.operators.changes import approx_station_count_by_day
+    from dockpulse.session import prepare_session
+    from dockpulse.sources.tables import scan_readings
+
+    prepare_session(spark)
+    return approx_station_count_by_day(scan_readings(spark, tables))
