@@ -99,9 +99,12 @@ _COMBINED_STAGED_SQL = STAGED_READINGS_SQL.replace(
     "FROM dock_readings",
     f"FROM (SELECT * FROM dock_readings UNION ALL SELECT * FROM ({INGEST_POLLS_SQL})) AS c",
 )
-REFRESH_MARTS_SQL = snapshot_sql(rollup_sql(
+# The hourly fact a refresh run rebuilds and checks, and the snapshot it
+# publishes when the checks pass.
+REFRESH_FACT_SQL = rollup_sql(
     _COMBINED_STAGED_SQL, f"ingested_at >= TIMESTAMP '{REFRESH_AS_OF.isoformat(sep=' ')}' - INTERVAL 24 HOURS"
-))
+)
+REFRESH_MARTS_SQL = snapshot_sql(REFRESH_FACT_SQL)
 UPSERT_HOURLY_HISTORY_SQL = rollup_sql(_COMBINED_STAGED_SQL)
 
 def _payloads(spark: SparkSession, tables: str) -> DataFrame:
