@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockpulse.operators import proximity as px
 from dockpulse.operators import readings as rd
 from dockpulse.operators import stations as st
 from dockpulse.session import prepare_session
@@ -225,3 +226,10 @@ def station_directory_report(spark: SparkSession, tables: str) -> DataFrame:
 def station_attribute_versions_report(spark: SparkSession, tables: str) -> DataFrame:
     """Versions of each station's identity attributes with validity."""
     return st.station_attribute_versions(_raw(spark, tables))
+
+
+def station_proximity_groups_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Stations grouped into sites by links of at most 50 metres, over the
+    latest position of each station in the directory."""
+    directory = st.station_directory(_raw(spark, tables))
+    return px.proximity_groups(directory, px.DEFAULT_RADIUS_M)

@@ -28,9 +28,16 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on to an existing session."""
     for key, value in {**_ADAPTIVE, **_REQUIRED}.items():
         spark.conf.set(key, value)
+    master = spark.sparkContext.master or ""
+    if spark.sparkContext.getCheckpointDir() is None and (_configured_root(spark) or master.startswith("local")):
+        checkpoint_root(spark)
     return spark
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -38,9 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     reach.  Only a local-mode session without the setting gets a fresh
     folder of its own.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = _configured_root(spark)
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
