@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockpulse.functions.timefns import floor_hour
 from dockpulse.operators import availability as av
+from dockpulse.operators import forecast as fc
+from dockpulse.operators import rollup
 from dockpulse.operators.snapshot import latest_snapshot
 from dockpulse.reports.marts import (
     STAGED_READINGS_SQL,
@@ -19,6 +23,8 @@ from dockpulse.reports.marts import (
     snapshot_for,
 )
 from dockpulse.schemas import MEASURE_COLUMNS
+from dockpulse.session import prepare_session
+from dockpulse.sources.tables import scan_readings
 
 # The station the single-station trend reports on: the network's hub.
 TREND_STATION = "BikePoints_1"
@@ -307,3 +313,13 @@ def approx_station_count_by_day_report(spark: SparkSession, tables: str) -> Data
 
     prepare_session(spark)
     return approx_station_count_by_day(scan_readings(spark, tables))
+
+
+def availability_forecast_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Bikes and availability per station for the six hours after the
+    newest hour of the history, from its hour-of-day profile and its last
+    deviation from it."""
+    prepare_session(spark)
+    raw = scan_readings(spark, tables)
+    newest_hour = raw.select(floor_hour(F.max("ingested_at"))).scalar()
+    return fc.forecast_availability(rollup.hourly_history(raw), newest_hour)
