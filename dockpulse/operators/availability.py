@@ -123,6 +123,25 @@ def daily_availability(history: DataFrame) -> DataFrame:
     )
 
 
+def network_daily_summary(history: DataFrame) -> DataFrame:
+    """Per day: stations reporting, hourly rows, mean availability, and the
+    share of station-hours spent Empty or Full, the network's headline trend.
+
+    Stations are counted exactly; the distinct count is aggregated in two
+    steps (per day and station, then per day), so no day is gathered whole.
+    """
+    def share(status: str) -> F.Column:
+        return F.round(_status_count(status).cast("double") / F.count("*").cast("double") * 100, 1)
+
+    return history.groupBy(F.to_date("hour_timestamp").alias("day")).agg(
+        F.count_distinct("bike_point_id").alias("stations_reporting"),
+        F.count("*").alias("hourly_rows"),
+        mean_of_tenths(F.col("avg_availability_pct")).alias("mean_availability_pct"),
+        share("Empty").alias("empty_share_pct"),
+        share("Full").alias("full_share_pct"),
+    )
+
+
 def hour_of_day_profile(history: DataFrame) -> DataFrame:
     """Per station and hour of day: mean bikes and mean availability."""
     return history.groupBy("bike_point_id", F.hour("hour_timestamp").cast("int").alias("hour_of_day")).agg(

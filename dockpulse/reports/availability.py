@@ -121,6 +121,18 @@ SELECT bike_point_id, CAST(hour_timestamp AS DATE) AS day,
 FROM hist GROUP BY 1, 2
 """
 
+NETWORK_DAILY_SUMMARY_SQL = _with(hist=HOURLY_HISTORY_SQL) + f"""
+SELECT CAST(hour_timestamp AS DATE) AS day,
+       count(DISTINCT bike_point_id) AS stations_reporting,
+       count(*) AS hourly_rows,
+       {_mean_tenths_sql('avg_availability_pct')} AS mean_availability_pct,
+       round(CAST(count(*) FILTER (WHERE availability_status = 'Empty') AS DOUBLE) / count(*) * 100, 1)
+         AS empty_share_pct,
+       round(CAST(count(*) FILTER (WHERE availability_status = 'Full') AS DOUBLE) / count(*) * 100, 1)
+         AS full_share_pct
+FROM hist GROUP BY 1
+"""
+
 HOUR_OF_DAY_PROFILE_SQL = _with(hist=HOURLY_HISTORY_SQL) + f"""
 SELECT bike_point_id, CAST(hour(hour_timestamp) AS INTEGER) AS hour_of_day,
        CAST(sum(CAST(avg_bikes_available AS BIGINT)) AS DOUBLE) / nullif(CAST(count(avg_bikes_available) AS DOUBLE), 0) AS mean_bikes,
@@ -227,6 +239,12 @@ def daily_availability_report(spark: SparkSession, tables: str) -> DataFrame:
     return av.daily_availability(history_for(spark, tables))
 
 
+def network_daily_summary_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day of the whole history: stations reporting, mean availability
+    and the share of station-hours Empty or Full."""
+    return av.network_daily_summary(history_for(spark, tables))
+
+
 def hour_of_day_profile_report(spark: SparkSession, tables: str) -> DataFrame:
     """Typical daily pattern per station."""
     return av.hour_of_day_profile(history_for(spark, tables))
