@@ -115,3 +115,51 @@ def forecast_availability(history: DataFrame, origin: F.Column | None = None,
         .alias("forecast_availability_pct"),
         status.alias("forecast_status"), "profile_bikes", "last_bikes", "last_docks", "history_hours",
     )
+
+
+def rebalancing_candidates(forecast: DataFrame, snapshot: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Stations forecast to turn Empty or Full, each with the nearest station
+    that can help: for a station running out of bikes, the nearest station
+    whose current status is High; for one running out of docks, the nearest
+    whose current status is Low or Empty.  Stations at risk never serve as
+    partners.
+
+    A station's risk is its earliest forecast hour that is Empty or Full
+    (Empty first on a tie).  Partners come from the grid nearest-station
+    search, so no all-pairs distance table is formed.
+    """
+    from dockpulse.operators.probes import nearest_station
+
+    risky = forecast.where(F.col("forecast_status").isin("Empty", "Full"))
+    first = risky.groupBy("bike_point_id").agg(
+        F.min_by(
+            F.struct("forecast_hour", "horizon_hours", "forecast_bikes", "forecast_status"),
+            F.struct("horizon_hours", F.when(F.col("forecast_status") == "Empty", 0).otherwise(1)),
+        ).alias("_risk")
+    )
+    stations = snapshot.select("bike_point_id", "common_name", "lat", "lon", "availability_status")
+    if checkpoint:
+        # Both hold one row per station and feed two searches each.
+        first, stations = first.checkpoint(eager=True), stations.checkpoint(eager=True)
+    at_risk = first.join(stations, "bike_point_id").select(
+        "bike_point_id", "common_name", "lat", "lon",
+        F.when(F.col("_risk.forecast_status") == "Empty", "bikes").otherwise("docks").alias("need"),
+        F.col("_risk.forecast_hour").alias("risk_hour"),
+        F.col("_risk.horizon_hours").alias("horizon_hours"),
+        F.col("_risk.forecast_bikes").alias("forecast_bikes"),
+    )
+    helpers = stations.join(first.select("bike_point_id"), "bike_point_id", "left_anti")
+    parts = []
+    for need, statuses in (("bikes", ("High",)), ("docks", ("Low", "Empty"))):
+        asking = at_risk.where(F.col("need") == need)
+        offering = helpers.where(F.col("availability_status").isin(*statuses))
+        found = nearest_station(asking.select(F.col("bike_point_id").alias("probe_id"), "lat", "lon"), offering,
+                                checkpoint)
+        parts.append(asking.join(found.select(
+            F.col("probe_id").alias("bike_point_id"), F.col("bike_point_id").alias("partner_id"),
+            F.col("common_name").alias("partner_name"), F.col("distance_m").alias("partner_distance_m"),
+        ), "bike_point_id", "left"))
+    return parts[0].unionByName(parts[1]).select(
+        "bike_point_id", "common_name", "need", "risk_hour", "horizon_hours", "forecast_bikes",
+        "partner_id", "partner_name", "partner_distance_m",
+    )

@@ -341,3 +341,9 @@ def availability_forecast_report(spark: SparkSession, tables: str) -> DataFrame:
     raw = scan_readings(spark, tables)
     newest_hour = raw.select(floor_hour(F.max("ingested_at"))).scalar()
     return fc.forecast_availability(rollup.hourly_history(raw), newest_hour)
+
+
+def rebalancing_candidates_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Stations forecast to run out of bikes or docks in the coming six
+    hours, with the nearest station that has spare bikes or docks now."""
+    return fc.rebalancing_candidates(availability_forecast_report(spark, tables), snapshot_for(spark, tables))

@@ -102,3 +102,79 @@ def test_beats_last_value_on_held_out_hours(spark):
     flat_error = sum(abs(train[-1][6] - a) for a in actual) / HORIZON
     assert [f["forecast_hour"] for f in forecast] == [r[5] for r in held]
     assert model_error < flat_error / 2
+
+
+def _distance(a, b):
+    p1, p2 = math.radians(a[0]), math.radians(b[0])
+    dp, dl = p2 - p1, math.radians(b[1]) - math.radians(a[1])
+    h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+    return 2 * 6_371_000.0 * math.asin(math.sqrt(min(1.0, h)))
+
+
+def rebalancing_brute_force(forecast_rows, snapshot_rows):
+    risk = {}
+    for r in forecast_rows:
+        if r["forecast_status"] in ("Empty", "Full"):
+            key = (r["horizon_hours"], 0 if r["forecast_status"] == "Empty" else 1)
+            if r["bike_point_id"] not in risk or key < risk[r["bike_point_id"]][0]:
+                risk[r["bike_point_id"]] = (key, r)
+    snap = {r["bike_point_id"]: r for r in snapshot_rows}
+    out = {}
+    for station, (_, r) in risk.items():
+        if station not in snap:
+            continue
+        need = "bikes" if r["forecast_status"] == "Empty" else "docks"
+        wanted = ("High",) if need == "bikes" else ("Low", "Empty")
+        me = snap[station]
+        best = None
+        if me["lat"] is not None and me["lon"] is not None:
+            for other in snap.values():
+                if (other["bike_point_id"] in risk or other["availability_status"] not in wanted
+                        or other["lat"] is None or other["lon"] is None):
+                    continue
+                d = _distance((me["lat"], me["lon"]), (other["lat"], other["lon"]))
+                if best is None or d < best[0] - 1e-6 or (abs(d - best[0]) <= 1e-6 and other["bike_point_id"] < best[1]):
+                    best = (d, other["bike_point_id"])
+        out[station] = (need, r["horizon_hours"], best[1] if best else None)
+    return out
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "sf0.01", "odd"])
+def test_rebalancing_matches_brute_force(spark, tables_root, table_set):
+    from dockpulse.operators import snapshot as snap_op
+    from dockpulse.operators.forecast import rebalancing_candidates
+    from dockpulse.reports import REPORT_AS_OF
+
+    raw = scan_readings(spark, f"{tables_root}/{table_set}")
+    forecast = forecast_availability(rollup.hourly_history(raw))
+    snapshot = snap_op.latest_snapshot(rollup.hourly_fact(raw, REPORT_AS_OF))
+    got = {r["bike_point_id"]: (r["need"], r["horizon_hours"], r["partner_id"])
+           for r in rebalancing_candidates(forecast, snapshot).collect()}
+    assert got == rebalancing_brute_force(forecast.collect(), snapshot.collect())
+
+
+def test_rebalancing_small_rows(spark):
+    from dockpulse.operators.forecast import rebalancing_candidates
+
+    # Made-up stations: A runs out of bikes at hour 2, B fills up at hour 1,
+    # C is at risk too (so never a partner), D and E are High and Low helpers.
+    t0 = dt.datetime(2026, 1, 1, 1)
+    fc_rows = [
+        ("A", t0, 1, 2.0, "Low"), ("A", t0 + dt.timedelta(hours=1), 2, 0.0, "Empty"),
+        ("B", t0, 1, 20.0, "Full"), ("B", t0 + dt.timedelta(hours=1), 2, 0.0, "Empty"),
+        ("C", t0, 1, 0.0, "Empty"),
+        ("D", t0, 1, 15.0, "High"), ("E", t0, 1, 3.0, "Low"),
+    ]
+    forecast = spark.createDataFrame(
+        fc_rows, "bike_point_id string, forecast_hour timestamp_ntz, horizon_hours int, forecast_bikes double, "
+                 "forecast_status string")
+    snap_rows = [
+        ("A", "a", 51.5000, -0.1000, "Low"), ("B", "b", 51.5010, -0.1000, "High"),
+        ("C", "c", 51.5001, -0.1000, "High"), ("D", "d", 51.5020, -0.1000, "High"),
+        ("E", "e", 51.5030, -0.1000, "Low"),
+    ]
+    snapshot = spark.createDataFrame(
+        snap_rows, "bike_point_id string, common_name string, lat double, lon double, availability_status string")
+    got = {r["bike_point_id"]: (r["need"], r["horizon_hours"], r["partner_id"])
+           for r in rebalancing_candidates(forecast, snapshot).collect()}
+    assert got == {"A": ("bikes", 2, "D"), "B": ("docks", 1, "E"), "C": ("bikes", 1, "D")}
