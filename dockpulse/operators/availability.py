@@ -142,6 +142,21 @@ def network_daily_summary(history: DataFrame) -> DataFrame:
     )
 
 
+def station_shortage_ranking(history: DataFrame) -> DataFrame:
+    """Per station over the whole history: days reported, Empty and Full
+    hours, and their sum per reported day, stations with the most shortage
+    first (ties by id as text).  The sort is a distributed range sort."""
+    per_station = history.groupBy("bike_point_id").agg(
+        F.countDistinct(F.to_date("hour_timestamp")).alias("days_reported"),
+        _status_count("Empty").alias("empty_hours"),
+        _status_count("Full").alias("full_hours"),
+    )
+    ratio = (F.col("empty_hours") + F.col("full_hours")).cast("double") / F.col("days_reported").cast("double")
+    return per_station.withColumn("short_hours_per_day", F.round(ratio, 2)).orderBy(
+        F.desc("short_hours_per_day"), F.asc("bike_point_id")
+    )
+
+
 def hour_of_day_profile(history: DataFrame) -> DataFrame:
     """Per station and hour of day: mean bikes and mean availability."""
     return history.groupBy("bike_point_id", F.hour("hour_timestamp").cast("int").alias("hour_of_day")).agg(

@@ -133,6 +133,15 @@ SELECT CAST(hour_timestamp AS DATE) AS day,
 FROM hist GROUP BY 1
 """
 
+STATION_UTILISATION_RANKING_SQL = _with(hist=HOURLY_HISTORY_SQL) + """
+SELECT bike_point_id, count(DISTINCT CAST(hour_timestamp AS DATE)) AS days_reported,
+       count(*) FILTER (WHERE availability_status = 'Empty') AS empty_hours,
+       count(*) FILTER (WHERE availability_status = 'Full') AS full_hours,
+       round(CAST(count(*) FILTER (WHERE availability_status IN ('Empty', 'Full')) AS DOUBLE)
+             / count(DISTINCT CAST(hour_timestamp AS DATE)), 2) AS short_hours_per_day
+FROM hist GROUP BY 1
+"""
+
 HOUR_OF_DAY_PROFILE_SQL = _with(hist=HOURLY_HISTORY_SQL) + f"""
 SELECT bike_point_id, CAST(hour(hour_timestamp) AS INTEGER) AS hour_of_day,
        CAST(sum(CAST(avg_bikes_available AS BIGINT)) AS DOUBLE) / nullif(CAST(count(avg_bikes_available) AS DOUBLE), 0) AS mean_bikes,
@@ -245,6 +254,12 @@ def network_daily_summary_report(spark: SparkSession, tables: str) -> DataFrame:
     return av.network_daily_summary(history_for(spark, tables))
 
 
+def station_utilisation_ranking_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Stations ranked by hours Empty plus hours Full per reported day over
+    the whole history, where bikes or docks run short most often."""
+    return av.station_shortage_ranking(history_for(spark, tables))
+
+
 def hour_of_day_profile_report(spark: SparkSession, tables: str) -> DataFrame:
     """Typical daily pattern per station."""
     return av.hour_of_day_profile(history_for(spark, tables))
