@@ -24,6 +24,7 @@ LETTER = regex.compile(r"\p{L}")
 
 # The classifier is fitted on at most this many labelled texts of each language.
 TRAINING_TEXTS = 500
+SAMPLE_PARTS = 50
 CLUSTERS = 4
 ROUNDS = 8
 # Share of a cluster's training texts that lie within its accepted distance.
@@ -61,7 +62,12 @@ def _training_vectors(labelled: DataFrame, lang_column: str, text_column: str) -
     return (
         labelled.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"))))
+        .withColumn("order", F.xxhash64("text"))
+        # A common language is thinned out in many parts before its sample is taken in one.
+        .withColumn("part", F.pmod(F.hash("order"), F.lit(SAMPLE_PARTS)))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang", "part").orderBy("order")))
+        .where(F.col("place") <= 2 * TRAINING_TEXTS // SAMPLE_PARTS)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
         .where(F.col("place") <= TRAINING_TEXTS).select("lang", "text")
         .mapInArrow(count, "lang string, grams binary")
     )

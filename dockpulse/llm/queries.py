@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import centroid_langid, chunked_bpe, license_index, preference_ranking
+from dockpulse.llm import centroid_langid, chunked_bpe, license_index, preference_ranking, quality_outliers, secret_links
 from dockpulse.sources.tables import scan_table
 
 
@@ -36,6 +36,20 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts of the strong kinds, a digest of their spans, and all spans."""
+    found = secret_links.find_secrets(scan_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == secret_links.KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in secret_links.STRONG_KINDS),
+        F.sha2(secret_links.spans_text("strong"), 256).alias("base_sha256"), secret_links.spans_text("spans").alias("spans"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether the quality rules keep it."""
+    return quality_outliers.judge_quality(scan_table(spark, tables_dir, "documents"))
+
+
 def language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of the documents."""
     documents = scan_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
