@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import centroid_langid, chunked_bpe, license_index, preference_ranking, quality_outliers, secret_links
+from dockpulse.llm import centroid_langid, chunked_bpe, license_index, parity_join, preference_ranking, quality_outliers, secret_links
 from dockpulse.sources.tables import scan_table
 
 
@@ -50,6 +50,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_outliers.judge_quality(scan_table(spark, tables_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's component of near-duplicate texts."""
+    return parity_join.near_duplicates(scan_table(spark, tables_dir, "documents"))
+
+
 def language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of the documents."""
     documents = scan_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")

@@ -6,8 +6,6 @@ A word is a run of bytes other than ASCII white space, with A-Z lowered.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
 import xxhash
 from pyspark.sql import Column
@@ -50,11 +48,5 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     total = np.zeros(count, np.uint64)
     for offset in range(length):
-        total = mix(total + words[offset:offset + count])
-    return total
-
-
-def row_slices(lengths: Iterable[int]) -> list[tuple[int, int]]:
-    """Start and end of each row's part in the concatenation of all rows."""
-    ends = np.cumsum(np.fromiter(lengths, np.int64)).tolist()
-    return list(zip([0, *ends[:-1]], ends))
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[offset:offset + count]
+    return mix(total)
