@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.llm.components import component_labels
+from dockpulse.llm.key_filter import probably_among
 from dockpulse.llm.words import WordHashes, hash_runs, mix, text_bytes
 from dockpulse.session import checkpoint_root, shared_work_dir
 
@@ -255,8 +256,9 @@ def _verified(rows: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFram
     """The pairs whose whole sets are similar enough."""
     linked = F.arrow_udf(_linked, "boolean")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select(F.col("first_id").alias("id"))
+    among = probably_among(wanted.select(F.xxhash64("id")))
     sets = (
-        rows.join(wanted, "id", "left_semi").select("text").mapInArrow(_shingles, "class long, shingles binary")
+        rows.where(among(F.xxhash64("id"))).join(wanted, "id", "left_semi").select("text").mapInArrow(_shingles, "class long, shingles binary")
         .dropDuplicates(["class"])
     )
     path = shared_work_dir(rows.sparkSession, "shingles")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import centroid_langid, chunked_bpe, license_index, parity_join, preference_ranking, quality_outliers, secret_links
+from dockpulse.llm import centroid_langid, chunked_bpe, license_index, parity_join, preference_ranking, quality_outliers, secret_links, suffix_dedup
 from dockpulse.sources.tables import scan_table
 
 
@@ -36,6 +36,14 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def without_recurring_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's length, what of it recurs elsewhere, and a digest of the rest."""
+    cleaned = suffix_dedup.remove_recurring(scan_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: counts of the strong kinds, a digest of their spans, and all spans."""
     found = secret_links.find_secrets(scan_table(spark, tables_dir, "documents"))
