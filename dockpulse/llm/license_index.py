@@ -14,7 +14,7 @@ shuffle of their texts.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,19 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.llm.words import text_bytes
-
-# Bytes that end a word, mapped to spaces; A-Z lowered; everything else stands for itself.
-_FOLD = bytes(
-    byte + 32 if 0x41 <= byte <= 0x5A else byte if 0x30 <= byte <= 0x39 or 0x61 <= byte <= 0x7A or byte >= 0x80 else 0x20
-    for byte in range(256)
-)
-
-
-def fold_words(text: bytes) -> list[bytes]:
-    """Lower-case words: runs of ASCII letters, digits and non-ASCII characters."""
-    return text.translate(_FOLD).split()
-
+from dockpulse.llm.words import document_counts, fold_words, text_bytes
 
 @dataclass(frozen=True)
 class Template:
@@ -79,22 +67,6 @@ LOOKUP_WORDS = 8
 MIN_SHARE = 0.6
 
 
-def licence_word_counts(documents: DataFrame, words: set[bytes], text_column: str = "text") -> dict[bytes, int]:
-    """In how many documents each of the given words occurs, over all documents; b"" counts the documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                found.update(words.intersection(fold_words(text.as_py())))
-                found[b""] += 1
-        yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())},
-                                         pa.schema([("word", pa.binary()), ("n", pa.int64())]))
-
-    counted = documents.select(text_bytes(text_column).alias("text")).mapInArrow(count, "word binary, n long")
-    return {bytes(row.word): row.n for row in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
-
-
 class LicenceIndex:
     """Positional postings of the templates' words, with each word's rarity in the corpus."""
 
@@ -157,7 +129,7 @@ def scan_licences(documents: DataFrame, *, templates: tuple[Template, ...] = TEM
     """
     vocabulary = {word for text in [*phrases, *(t.notice for t in templates), *(p for t in templates for p in t.mandatory)]
                   for word in fold_words(text.encode())}
-    counts = dict.fromkeys(vocabulary, 0) | licence_word_counts(documents, vocabulary, text_column)
+    counts = dict.fromkeys(vocabulary, 0) | document_counts(documents, vocabulary, text_column)
     fields = pa.schema([("n_words", pa.int64()), ("phrase_starts", pa.list_(pa.int64())), ("phrase_labels", pa.list_(pa.string())),
                         ("labels", pa.list_(pa.string())), ("score", pa.float64())])
 

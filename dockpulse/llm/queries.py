@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import centroid_langid, chunked_bpe, license_index, parity_join, preference_ranking, quality_outliers, secret_links, suffix_dedup
+from dockpulse.llm import centroid_langid, chunked_bpe, kneser_ney, latent_decontamination, license_index, parity_join, preference_ranking, quality_outliers, secret_links, suffix_dedup
 from dockpulse.sources.tables import scan_table
 
 
@@ -44,6 +44,11 @@ def without_recurring_strings(spark: SparkSession, tables_dir: str) -> DataFrame
                           F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return latent_decontamination.find_leaks(scan_table(spark, tables_dir, "documents"), scan_table(spark, tables_dir, "benchmark"))
+
+
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: counts of the strong kinds, a digest of their spans, and all spans."""
     found = secret_links.find_secrets(scan_table(spark, tables_dir, "documents"))
@@ -73,6 +78,15 @@ def language(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability, by a model of nine tenths of the documents."""
+    documents = scan_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = kneser_ney.fit_bigrams(documents.where(_remainder(10) != 0))
+    scored = kneser_ney.score_texts(documents, model)
+    return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.train_tokens).cast("long").alias("train_tokens"), F.col("plain_score").alias("base_score"), "score", "perplexity")
+
+
 def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's licence labels, with the places where a licence is named."""
     found = license_index.scan_licences(scan_table(spark, tables_dir, "documents"))

@@ -100,3 +100,21 @@ def _linked(found: DataFrame) -> DataFrame:
     complete = F.when(F.col("kind") == kind["secret"], near("identifier", "endpoint", "access")).otherwise(near("secret", "assign", "hex"))
     weak = F.col("kind") >= len(STRONG_KINDS)
     return parts.withColumn("complete", complete).where(weak & F.col("complete")).groupBy("row_key").agg(F.collect_list("part").alias("linked"))
+
+
+def mask_spans(text: str, spans: str, mask: str = "[SECRET]") -> Column:
+    """The text with each span of a secret replaced by ``mask``; overlapping spans become one.
+
+    Addresses are no secrets by themselves and stay.
+    """
+    secret = F.filter(spans, lambda s: s["kind"] != KINDS.index("endpoint"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+
+    def add(state: Column, span: Column) -> Column:
+        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        piece = F.when(span["start"] >= state["at"], F.array(between, F.lit(mask))).otherwise(F.array().cast("array<string>"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["pieces"], piece).alias("pieces"))
+
+    masked = F.aggregate(secret, start, add, lambda state: F.concat(
+        F.array_join(state["pieces"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(secret) > 0, masked).otherwise(F.col(text))

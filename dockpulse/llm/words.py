@@ -6,9 +6,13 @@ A word is a run of bytes other than ASCII white space, with A-Z lowered.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Distinct words a task remembers before it starts afresh; bounds its memory.
@@ -41,6 +45,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def unmix(values: np.ndarray) -> np.ndarray:
+    """Undo ``mix``."""
+    inverse = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    values = (values ^ (values >> np.uint64(32))) * inverse
+    values = (values ^ (values >> np.uint64(32))) * inverse
+    return values ^ (values >> np.uint64(32))
+
+
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     """One hash for every run of ``length`` consecutive words."""
     count = len(words) - length + 1
@@ -50,3 +62,31 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     for offset in range(length):
         total = total * np.uint64(0x9E3779B97F4A7C15) + words[offset:offset + count]
     return mix(total)
+
+
+# Bytes that end a word, mapped to spaces; A-Z lowered; everything else stands for itself.
+_FOLD = bytes(
+    byte + 32 if 0x41 <= byte <= 0x5A else byte if 0x30 <= byte <= 0x39 or 0x61 <= byte <= 0x7A or byte >= 0x80 else 0x20
+    for byte in range(256)
+)
+
+
+def fold_words(text: bytes) -> list[bytes]:
+    """Lower-case words: runs of ASCII letters, digits and non-ASCII characters."""
+    return text.translate(_FOLD).split()
+
+
+def document_counts(documents: DataFrame, words: set[bytes], text_column: str = "text") -> dict[bytes, int]:
+    """In how many documents each of the given words occurs, over all documents; b"" counts the documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[bytes] = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                found.update(words.intersection(fold_words(text.as_py())))
+                found[b""] += 1
+        yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())},
+                                         pa.schema([("word", pa.binary()), ("n", pa.int64())]))
+
+    counted = documents.select(text_bytes(text_column).alias("text")).mapInArrow(count, "word binary, n long")
+    return {bytes(row.word): row.n for row in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
