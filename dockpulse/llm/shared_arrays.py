@@ -44,6 +44,4 @@ class SharedArrays:
                 with store.open_input_stream(path) as source, open(local, "wb") as file:
                     shutil.copyfileobj(source, file)
             path = local
-        if store.get_file_info(f"{root}/{name}.npy").size <= 128:  # an empty array can't be mapped
-            return np.load(path)
         return np.load(path, mmap_mode="r")
