@@ -66,13 +66,14 @@ def loaded_file_names(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 def load_landed_polls(spark: SparkSession, payloads: DataFrame, history: RawHistory, paths: LoadPaths,
                       at: dt.datetime | None = None) -> list:
-    """Append valid, not yet loaded files to the raw table.
+    """Append valid files to the raw table, and set invalid ones aside, each file once.
 
     Returns the ledger rows of this run (file, rows loaded, raw total
     after it), which are also appended to the ledger table.
     """
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    fresh = payloads.join(loaded_file_names(spark, paths.ledger), "file_name", "left_anti")
+    known = loaded_file_names(spark, paths.ledger).unionByName(loaded_file_names(spark, paths.quarantine))
+    fresh = payloads.join(known, "file_name", "left_anti")
     validated = feed.validate_payloads(fresh)
     invalid = validated.where(~F.col("valid")).select(
         "file_name", "fetched_at", "landed_at", "content_type", "reason", F.lit(at).cast("timestamp_ntz").alias("quarantined_at")

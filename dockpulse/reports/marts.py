@@ -6,56 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import rollup, snapshot, staging
 from dockpulse.reports import REPORT_AS_OF, REPORT_AS_OF_SQL
+from dockpulse.schemas import PROPERTY_COLUMNS
 from dockpulse.session import prepare_session
 from dockpulse.sources.tables import scan_readings
 
-# Staging over the raw table, in DuckDB SQL (without the audit column).
-STAGED_READINGS_SQL = """
-SELECT id, url, "commonName" AS common_name, "placeType" AS place_type, lat, lon,
-  list_filter("additionalProperties", lambda p: p.key = 'TerminalName')[1].value AS terminal_name,
-  list_filter("additionalProperties", lambda p: p.key = 'Installed')[1].value AS installed,
-  list_filter("additionalProperties", lambda p: p.key = 'Locked')[1].value AS locked,
-  list_filter("additionalProperties", lambda p: p.key = 'InstallDate')[1].value AS install_date,
-  list_filter("additionalProperties", lambda p: p.key = 'RemovalDate')[1].value AS removal_date,
-  list_filter("additionalProperties", lambda p: p.key = 'Temporary')[1].value AS temporary,
-  list_filter("additionalProperties", lambda p: p.key = 'NbBikes')[1].value AS nb_bikes,
-  list_filter("additionalProperties", lambda p: p.key = 'NbEmptyDocks')[1].value AS nb_empty_docks,
-  list_filter("additionalProperties", lambda p: p.key = 'NbDocks')[1].value AS nb_docks,
-  list_filter("additionalProperties", lambda p: p.key = 'NbStandardBikes')[1].value AS nb_standard_bikes,
-  list_filter("additionalProperties", lambda p: p.key = 'NbEBikes')[1].value AS nb_ebikes,
-  ingested_at
-FROM dock_readings
+# Staging over the raw table, in DuckDB SQL (without the audit column): a
+# property's value stands where its key is first found among the row's keys.
+_PROPERTY_VALUES = ", ".join(
+    f"props[list_position(keys, '{key}')].value AS {column}" for key, column in PROPERTY_COLUMNS)
+STAGED_READINGS_SQL = f"""
+SELECT id, url, common_name, place_type, lat, lon, {_PROPERTY_VALUES}, ingested_at
+FROM (
+  SELECT * RENAME ("commonName" AS common_name, "placeType" AS place_type, "additionalProperties" AS props),
+    list_transform("additionalProperties", lambda p: p.key) AS keys
+  FROM dock_readings
+) AS keyed
 """
 
+# The fact's averages by the staged count that each one comes from.
+_AVERAGED = {
+    "nb_bikes": "avg_bikes_available",
+    "nb_standard_bikes": "avg_standard_bikes_available",
+    "nb_ebikes": "avg_ebikes_available",
+    "nb_empty_docks": "avg_empty_docks",
+    "nb_docks": "avg_total_docks",
+}
 
-def rollup_sql(staged: str, where: str = "TRUE") -> str:
-    """DuckDB SQL of the hourly rollup over a staged relation."""
+
+def rollup_sql(staged: str, where: str = "TRUE", by: str = "") -> str:
+    """DuckDB SQL of the hourly rollup over a staged relation: means first, all else from them.
+
+    ``by`` names further columns to group by, each followed by a comma.
+    """
+    means = ", ".join(f"avg({count}::INTEGER) AS {count}" for count in _AVERAGED)
+    rounded = ", ".join(f"round({count}, 0) AS {name}" for count, name in _AVERAGED.items())
+    flags = ", ".join(f"bool_or({flag} = 'true') AS is_{flag}" for flag in ("installed", "locked", "temporary"))
     return f"""
-SELECT id AS bike_point_id, common_name, terminal_name, lat, lon,
-  date_trunc('hour', ingested_at) AS hour_timestamp,
-  round(avg(CAST(nb_bikes AS INTEGER)), 0) AS avg_bikes_available,
-  round(avg(CAST(nb_standard_bikes AS INTEGER)), 0) AS avg_standard_bikes_available,
-  round(avg(CAST(nb_ebikes AS INTEGER)), 0) AS avg_ebikes_available,
-  round(avg(CAST(nb_empty_docks AS INTEGER)), 0) AS avg_empty_docks,
-  round(avg(CAST(nb_docks AS INTEGER)), 0) AS avg_total_docks,
-  CASE WHEN avg(CAST(nb_docks AS INTEGER)) > 0
-       THEN round(avg(CAST(nb_bikes AS INTEGER)) / avg(CAST(nb_docks AS INTEGER)) * 100, 1)
-       ELSE 0.0 END AS avg_availability_pct,
-  CASE WHEN avg(CAST(nb_docks AS INTEGER)) > 0
-       THEN round(avg(CAST(nb_empty_docks AS INTEGER)) / avg(CAST(nb_docks AS INTEGER)) * 100, 1)
-       ELSE 0.0 END AS avg_utilisation_pct,
-  CASE WHEN avg(CAST(nb_bikes AS INTEGER)) = 0 THEN 'Empty'
-       WHEN avg(CAST(nb_empty_docks AS INTEGER)) = 0 THEN 'Full'
-       WHEN avg(CAST(nb_bikes AS INTEGER)) / nullif(avg(CAST(nb_docks AS INTEGER)), 0) > 0.7 THEN 'High'
-       WHEN avg(CAST(nb_bikes AS INTEGER)) / nullif(avg(CAST(nb_docks AS INTEGER)), 0) > 0.3 THEN 'Medium'
-       ELSE 'Low' END AS availability_status,
-  max(installed) = 'true' AS is_installed,
-  max(locked) = 'true' AS is_locked,
-  max(temporary) = 'true' AS is_temporary,
-  max(CASE WHEN install_date <> '' THEN epoch_ms(CAST(install_date AS BIGINT)) END) AS install_timestamp
-FROM ({staged}) AS s
-WHERE {where}
-GROUP BY ALL
+SELECT {by} bike_point_id, common_name, terminal_name, lat, lon, hour_timestamp, {rounded},
+  if(nb_docks > 0, round(bike_share * 100, 1), 0.0) AS avg_availability_pct,
+  if(nb_docks > 0, round(free_share * 100, 1), 0.0) AS avg_utilisation_pct,
+  CASE WHEN nb_bikes = 0 THEN 'Empty' WHEN nb_empty_docks = 0 THEN 'Full'
+       ELSE ['Low', 'Medium', 'High'][1 + coalesce((bike_share > 0.3)::INTEGER + (bike_share > 0.7)::INTEGER, 0)]
+  END AS availability_status,
+  is_installed, is_locked, is_temporary, install_timestamp
+FROM (
+  SELECT *, nb_bikes / nullif(nb_docks, 0) AS bike_share, nb_empty_docks / nullif(nb_docks, 0) AS free_share
+  FROM (
+    SELECT {by} id AS bike_point_id, common_name, terminal_name, lat, lon, date_trunc('hour', ingested_at) AS hour_timestamp,
+      {means}, {flags}, epoch_ms(max(nullif(install_date, '')::BIGINT)) AS install_timestamp
+    FROM ({staged}) AS s
+    WHERE {where}
+    GROUP BY {by} id, common_name, terminal_name, lat, lon, hour_timestamp
+  ) AS means
+) AS shares
 """
 
 

@@ -24,13 +24,12 @@ def latest_two_ticks(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ticks.where(F.col("tick_id") == before), ticks.where(F.col("tick_id") == last)
 
 
+# Readings joined to every run whose window holds them (fine for a check).
 _TICK_FACT_SQL = rollup_sql(
     STAGED_READINGS_SQL.replace("FROM dock_readings", "FROM dock_readings, refresh_ticks t")
-    .replace("SELECT id, url,", "SELECT t.tick_id, t.started_at AS as_of, id, url,"),
-    "ingested_at >= as_of - INTERVAL 24 HOURS AND ingested_at <= as_of",
+    .replace("SELECT id, url,", "SELECT tick_id, started_at AS as_of, id, url,"),
+    "ingested_at >= as_of - INTERVAL 24 HOURS AND ingested_at <= as_of", by="tick_id, as_of,",
 )
-# Readings joined to every run whose window holds them (fine for a check).
-_TICK_FACT_SQL = _TICK_FACT_SQL.replace("SELECT id AS bike_point_id,", "SELECT tick_id, as_of, id AS bike_point_id,")
 SNAPSHOT_AT_TICKS_SQL = snapshot_sql(_TICK_FACT_SQL, by="tick_id,")
 
 MISSED_REFRESHES_SQL = """

@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs for exact results: timestamps are zone-less UTC,
-# and strict (ANSI) casts make junk count text fail the job.
+# strict (ANSI) casts make junk count text fail the job, and JSON objects that
+# repeat a key are valid.
 _REQUIRED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Runtime re-planning: coalesce small shuffles, switch small join sides to

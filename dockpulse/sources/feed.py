@@ -37,7 +37,27 @@ STATION_OBJECT = T.StructType([
 
 
 def _lines(body: Column) -> Column:
-    return F.filter(F.split(body, "\n"), lambda line: F.trim(line) != "")
+    return F.filter(F.split(body, "\n"), lambda line: line.rlike(r"\S"))
+
+
+def _enclosed(text: Column) -> Column:
+    """The text's JSON as the first of two list elements.
+
+    The parser stops after the first value and says nothing of what follows
+    it.  Put into a list before a mark, a text gives exactly two elements if
+    it is one whole value.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
+
+
+def _whole_value(enclosed: Column) -> Column:
+    """The value of an enclosed text, or null if the text isn't one JSON value."""
+    ends = F.try_variant_get(F.get(enclosed, F.lit(1)), "$", "string") == "end"
+    return F.when((F.size(enclosed) == 2) & ends, F.get(enclosed, F.lit(0)))
+
+
+def _is_object(value: Column) -> Column:
+    return F.schema_of_variant(value).startswith("OBJECT")
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
@@ -50,20 +70,15 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     is_lines = F.col("content_type") == JSON_LINES
     parsed = payloads.select(
         "*",
-        F.when(~is_lines, F.try_parse_json("body")).alias("_whole"),
-        F.when(is_lines, F.transform(
-            _lines(F.col("body")), lambda line: F.struct(line.alias("text"), F.try_parse_json(line).alias("v"))
-        )).alias("_parsed_lines"),
+        F.when(~is_lines, _enclosed(F.col("body"))).alias("_enclosed"),
+        F.when(is_lines, F.transform(_lines(F.col("body")), _enclosed)).alias("_enclosed_lines"),
+    ).select(
+        *payloads.columns, _whole_value(F.col("_enclosed")).alias("_whole"),
+        F.transform("_enclosed_lines", _whole_value).alias("_parsed_lines"),
     ).withColumn("_elements", F.try_variant_get(F.col("_whole"), "$", "array<variant>"))
-    array_ok = (
-        F.col("_whole").isNotNull() & F.col("_elements").isNotNull() & F.trim("body").endswith("]")
-        & F.forall("_elements", lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    )
-    lines_parse = F.forall("_parsed_lines", lambda x: x["v"].isNotNull())
-    lines_ok = F.forall(
-        "_parsed_lines",
-        lambda x: x["v"].isNotNull() & F.schema_of_variant(x["v"]).startswith("OBJECT") & F.trim(x["text"]).endswith("}"),
-    )
+    array_ok = F.schema_of_variant("_whole").startswith("ARRAY") & F.forall("_elements", _is_object)
+    lines_parse = F.forall("_parsed_lines", lambda value: value.isNotNull())
+    lines_ok = F.forall("_parsed_lines", lambda value: value.isNotNull() & _is_object(value))
     flags = parsed.select(
         *payloads.columns, "_elements", "_parsed_lines",
         F.when(is_lines, lines_ok).otherwise(F.coalesce(array_ok, F.lit(False))).alias("valid"),
