@@ -28,8 +28,11 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score, learned from three quarters of the judged documents."""
     documents = scan_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = scan_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = preference_ranking.fit_ranking(documents.where(_remainder(4) != 2).join(labels, "doc_id"))
+    labels = scan_table(spark, tables_dir, "labels").select("doc_id", "quality").where(_remainder(4) != 2)
+    # A bounded sample of labels goes to the texts, so that no text is shuffled.
+    sample = documents.join(F.broadcast(preference_ranking.training_labels(labels)), "doc_id")
+    counts = preference_ranking.judged_shares(labels.withColumnRenamed("quality", "label"))
+    model = preference_ranking.fit_ranking(sample, counts=counts)
     return (
         documents.select("doc_id", (_remainder(4) == 2).alias("held_out"), preference_ranking.rank_quality(model)("text").alias("score"))
         .withColumn("predicted", (F.col("score") >= preference_ranking.GOOD_SCORE).cast("int"))
