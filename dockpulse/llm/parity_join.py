@@ -35,6 +35,8 @@ MIN_PERCENT = 80
 
 SIZE_RATIO = 1.6
 SKETCH_WORDS = 16
+# Band keys that a task gathers before it hands them on; bounds its memory.
+GATHERED_KEYS = 500_000
 # A bucket with more texts than this is compared in tiles, each pair of tiles by itself.
 TILE = 4096
 
@@ -121,27 +123,34 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _banded(parts: int):
-    """Band keys of a batch of texts, as one row for each part of the key space."""
+    """Band keys of some texts at a time, as one row for each part of the key space."""
+
+    def packed(keys: list[np.ndarray], members: list[np.ndarray]) -> pa.RecordBatch:
+        key, member = np.concatenate(keys), np.concatenate(members)
+        order = np.argsort(key)
+        key, member = key[order], member[order]
+        cuts = np.searchsorted(((key >> _U32) * np.uint64(parts)) >> _U32, np.arange(parts + 1))
+        rows = [part for part in range(parts) if cuts[part] < cuts[part + 1]]
+        return pa.RecordBatch.from_pydict({
+            "part": pa.array(rows, pa.int32()),
+            "keys": pa.array([key[cuts[p]:cuts[p + 1]].tobytes() for p in rows], pa.binary()),
+            "members": pa.array([member[cuts[p]:cuts[p + 1]].tobytes() for p in rows], pa.binary())})
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
+        words, keys, members, gathered = WordHashes(), [], [], 0
         for batch in batches:
-            keys, members = [np.empty(0, np.uint64)], [np.empty(0, np.uint32)]
             for text in batch.column(0):
                 shingles = shingle_set(text.as_py(), words)
                 if len(shingles):
                     keys.append(band_keys(shingles))
                     # Half of the class number will do here: texts that share it only become candidates too often.
                     members.append(np.full(len(keys[-1]), set_class(shingles) & 0xFFFFFFFF, np.uint32))
-            key, member = np.concatenate(keys), np.concatenate(members)
-            order = np.argsort(key)
-            key, member = key[order], member[order]
-            cuts = np.searchsorted(((key >> _U32) * np.uint64(parts)) >> _U32, np.arange(parts + 1))
-            rows = [part for part in range(parts) if cuts[part] < cuts[part + 1]]
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array(rows, pa.int32()),
-                "keys": pa.array([key[cuts[p]:cuts[p + 1]].tobytes() for p in rows], pa.binary()),
-                "members": pa.array([member[cuts[p]:cuts[p + 1]].tobytes() for p in rows], pa.binary())})
+                    gathered += len(keys[-1])
+                if gathered >= GATHERED_KEYS:
+                    yield packed(keys, members)
+                    keys, members, gathered = [], [], 0
+        if gathered:
+            yield packed(keys, members)
 
     return banded
 
