@@ -65,12 +65,6 @@ def hourly_rollup(staged: DataFrame) -> DataFrame:
     return finish(reading_partials(staged)).select(*FACT_COLUMNS)
 
 
-def merge_and_finish(partials: DataFrame, *carry: str) -> DataFrame:
-    """Merge partial rows by group (plus ``carry`` keys) and finish them."""
-    merged = partials.groupBy(*carry, *FACT_KEYS).agg(*merge_partials())
-    return finish(merged, *carry)
-
-
 def hourly_fact(raw: DataFrame, as_of: dt.datetime, hours: int = WINDOW_HOURS,
                 upper_inclusive: bool = False) -> DataFrame:
     """The hourly fact over the trailing window ending at ``as_of``.

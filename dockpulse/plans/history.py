@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.timefns import floor_hour
 from dockpulse.operators.rollup import hourly_rollup
 from dockpulse.operators.staging import stage_readings
+from dockpulse.plans.ingest import RawHistory
 from dockpulse.schemas import FACT_COLUMNS, FACT_KEYS
 from dockpulse.sources.tables import path_exists, publish_table
 
@@ -43,13 +44,14 @@ def _keys_match(left: DataFrame, right: DataFrame):
     return cond
 
 
-def upsert_history(spark: SparkSession, path: str, raw: DataFrame, new_raw: DataFrame) -> list:
-    """Merge new readings into the stored history; returns the days rewritten.
+def upsert_history(spark: SparkSession, path: str, raw: RawHistory, new_raw: DataFrame, load: int) -> list:
+    """Add a load's readings to the raw history and merge them into the stored hourly one; returns the days rewritten.
 
     Only station hours the new readings touch are recomputed, from all their
     old and new readings; other stored rows of those days are kept; only the
     touched day partitions are rewritten.  A failure (such as junk count
-    text) happens before the commit, so the stored table stays as it was.
+    text) happens before anything is written, so both tables stay as they were;
+    a load repeated after a crash replaces its own readings.
     """
     staged_new = stage_readings(new_raw)
     touched = staged_new.select(
@@ -59,7 +61,7 @@ def upsert_history(spark: SparkSession, path: str, raw: DataFrame, new_raw: Data
     days = [r[0] for r in touched.select(F.to_date("hour_timestamp")).distinct().collect()]
     if not days:
         return []
-    combined = stage_readings(raw.where(F.col("ingest_date").isin(days)).unionByName(new_raw))
+    combined = stage_readings(raw.read(spark, without_load=load).where(F.col("ingest_date").isin(days)).unionByName(new_raw))
     keyed = combined.withColumn("bike_point_id", F.col("id")).withColumn(
         "hour_timestamp", floor_hour(F.col("ingested_at")))
     readings = keyed.join(touched, _keys_match(keyed, touched), "left_semi").drop("bike_point_id", "hour_timestamp")
@@ -72,5 +74,6 @@ def upsert_history(spark: SparkSession, path: str, raw: DataFrame, new_raw: Data
         merged = recomputed
     # Cut the lineage to the stored table before overwriting its partitions.
     frozen = with_day(merged).checkpoint(eager=True)
+    raw.write_load(new_raw, load)
     publish_table(frozen, path, partition_by=(DAY_COLUMN,), dynamic=True)
     return days

@@ -14,10 +14,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockpulse.schemas import RAW_COLUMNS, RAW_READINGS
 from dockpulse.sources import feed
-from dockpulse.sources.tables import append_rows, ensure_table, path_exists
+from dockpulse.sources.tables import ensure_table, path_exists, publish_table
+
+# Partition column that tells the loads of a table apart.
+LOAD_COLUMN = "load_batch"
+LEDGER = f"file_name string, landed_at timestamp_ntz, rows_loaded long, raw_rows_after long, loaded_at timestamp_ntz, {LOAD_COLUMN} long"
 
 
 @dataclass
@@ -27,10 +32,19 @@ class RawHistory:
     live_path: str
     archive_paths: list[str] = field(default_factory=list)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def write_load(self, readings: DataFrame, load: int) -> None:
+        """Store one load's readings; a repeated load replaces its own."""
+        publish_table(readings.withColumn(LOAD_COLUMN, F.lit(load).cast("long")), self.live_path,
+                      partition_by=(LOAD_COLUMN, "ingest_date"), dynamic=True)
+
+    def read(self, spark: SparkSession, without_load: int | None = None) -> DataFrame:
+        """All readings, or all but those of one load."""
         frames = [spark.read.schema(RAW_READINGS).parquet(p).select(*RAW_COLUMNS) for p in self.archive_paths]
         if path_exists(spark, self.live_path):
-            frames.append(spark.read.schema(RAW_READINGS).parquet(self.live_path).select(*RAW_COLUMNS))
+            live = spark.read.schema(T.StructType([*RAW_READINGS, T.StructField(LOAD_COLUMN, T.LongType())])).parquet(self.live_path)
+            if without_load is not None:
+                live = live.where(~F.col(LOAD_COLUMN).eqNullSafe(F.lit(without_load)))
+            frames.append(live.select(*RAW_COLUMNS))
         if not frames:
             return spark.createDataFrame([], RAW_READINGS)
         out = frames[0]
@@ -41,14 +55,10 @@ class RawHistory:
 
 @dataclass
 class LoadPaths:
-    """Where a loader keeps its raw table, ledger and quarantine."""
+    """Where a loader keeps its ledger and quarantine."""
 
     root: str
 
-    @property
-    def raw(self) -> str:
-        return f"{self.root}/raw_bike_points"
-
     @property
     def ledger(self) -> str:
         return f"{self.root}/loaded_files"
@@ -58,33 +68,33 @@ class LoadPaths:
         return f"{self.root}/quarantined_files"
 
 
-def loaded_file_names(spark: SparkSession, ledger_path: str) -> DataFrame:
-    if path_exists(spark, ledger_path):
-        return spark.read.parquet(ledger_path).select("file_name")
-    return spark.createDataFrame([], "file_name string")
-
-
 def load_landed_polls(spark: SparkSession, payloads: DataFrame, history: RawHistory, paths: LoadPaths,
-                      at: dt.datetime | None = None) -> list:
-    """Append valid files to the raw table, and set invalid ones aside, each file once.
+                      at: dt.datetime | None = None) -> DataFrame:
+    """Add valid files to the raw history, and set invalid ones aside, each file once.
+
+    Every load has a number, one above the last in the ledger, and partitions
+    of its own in each table.  The ledger, which names all files of a load, is
+    written last: a run that fails before leaves the number free, and the next
+    run replaces what it left.
 
-    Returns the ledger rows of this run (file, rows loaded, raw total
-    after it), which are also appended to the ledger table.
+    Returns this load's ledger rows: file, rows loaded and raw total after it
+    (both null for an invalid file).
     """
-    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    known = loaded_file_names(spark, paths.ledger).unionByName(loaded_file_names(spark, paths.quarantine))
-    fresh = payloads.join(known, "file_name", "left_anti")
-    validated = feed.validate_payloads(fresh)
-    invalid = validated.where(~F.col("valid")).select(
-        "file_name", "fetched_at", "landed_at", "content_type", "reason", F.lit(at).cast("timestamp_ntz").alias("quarantined_at")
-    )
-    rows = feed.readings_of(feed.parse_payloads(fresh))
-    ensure_table(spark.createDataFrame([], RAW_READINGS), paths.raw)
-    raw_before = history.read(spark)
-    counts = feed.load_counts(fresh, raw_before).withColumn("loaded_at", F.lit(at).cast("timestamp_ntz"))
-    ledger_rows = counts.collect()
-    append_rows(rows, paths.raw)
-    invalid.write.mode("append").parquet(paths.quarantine)
-    if ledger_rows:
-        spark.createDataFrame(ledger_rows, counts.schema).write.mode("append").parquet(paths.ledger)
-    return ledger_rows
+    loaded_at = F.lit(at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    ensure_table(spark.createDataFrame([], LEDGER), paths.ledger, partition_by=(LOAD_COLUMN,))
+    ledger = spark.read.schema(LEDGER).parquet(paths.ledger)
+    load = ledger.agg(F.coalesce(F.max(LOAD_COLUMN) + 1, F.lit(0))).first()[0]
+    fresh = payloads.join(ledger, "file_name", "left_anti")
+    details = ["file_name", "fetched_at", "landed_at", "content_type", "reason"]
+    # Checked once; what follows needs only the verdicts.
+    checked = feed.validate_payloads(fresh).select(*details, "valid", "stations").checkpoint()
+
+    history.write_load(feed.readings_of(feed.parse_payloads(fresh)), load)
+    invalid = checked.where(~F.col("valid"))
+    publish_table(invalid.select(*details, loaded_at.alias("quarantined_at"), F.lit(load).alias(LOAD_COLUMN)),
+                  paths.quarantine, partition_by=(LOAD_COLUMN,), dynamic=True)
+    counts = feed.running_totals(checked, F.lit(history.read(spark, without_load=load).count())).unionByName(
+        invalid.select("file_name", "landed_at"), allowMissingColumns=True)
+    publish_table(counts.select("*", loaded_at.alias("loaded_at"), F.lit(load).alias(LOAD_COLUMN)),
+                  paths.ledger, partition_by=(LOAD_COLUMN,), dynamic=True)
+    return spark.read.schema(LEDGER).parquet(paths.ledger).where(F.col(LOAD_COLUMN) == load)

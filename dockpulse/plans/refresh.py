@@ -38,7 +38,7 @@ class MartPaths:
 
 @dataclass
 class RefreshResult:
-    ledger: list
+    ledger: DataFrame | None
     staging_report: list
     fact_report: list
     snapshot_report: list
@@ -48,7 +48,7 @@ def refresh_marts(spark: SparkSession, payloads: DataFrame | None, history: RawH
                   marts: MartPaths, as_of: dt.datetime) -> RefreshResult:
     """Run one refresh at ``as_of``; raise :class:`quality.CheckFailed` on a
     failed gating check."""
-    ledger = load_landed_polls(spark, payloads, history, load) if payloads is not None else []
+    ledger = load_landed_polls(spark, payloads, history, load) if payloads is not None else None
     raw = history.read(spark)
     staged = publish_view(stage_readings(raw), "stg_bike_points")
     staging_report = [r.asDict() for r in quality.quality_report(staged, quality.STAGING_CHECKS).collect()]

@@ -149,10 +149,10 @@ def upsert_hourly_history_report(spark: SparkSession, tables: str) -> DataFrame:
     prepare_session(spark)
     work = shared_work_dir(spark, "history")
     path = f"{work}/hourly_history"
-    raw = scan_readings(spark, tables)
-    hist.backfill_history(raw, path)
+    hist.backfill_history(scan_readings(spark, tables), path)
     new = feed.readings_of(feed.parse_payloads(_payloads(spark, tables)))
-    hist.upsert_history(spark, path, raw, new)
+    history = RawHistory(live_path=f"{work}/raw_bike_points", archive_paths=[table_path(tables, "dock_readings")])
+    hist.upsert_history(spark, path, history, new, load=0)
     return hist.read_history(spark, path)
 
 

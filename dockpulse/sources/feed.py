@@ -172,14 +172,25 @@ def poll_delivery_lag(payloads: DataFrame, grace_seconds: float = 1200.0) -> Dat
 def load_counts(payloads: DataFrame, raw: DataFrame) -> DataFrame:
     """Rows each valid file adds and the raw table's total after it.
 
-    Files load in landed order, ties by name.  The running total is over
-    one small summary row per file.
+    Files load in landed order, ties by name.
     """
-    validated = validate_payloads(payloads).where(F.col("valid"))
-    base = raw.select(F.count("*")).scalar()
-    w = Window.orderBy("landed_at", "file_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return validated.select(
-        "file_name", "landed_at", F.col("stations").alias("rows_loaded"),
-    ).select(
-        "file_name", "landed_at", "rows_loaded", (base + F.sum("rows_loaded").over(w)).cast("long").alias("raw_rows_after"),
+    return running_totals(validate_payloads(payloads), raw.select(F.count("*")).scalar())
+
+
+def running_totals(validated: DataFrame, base: Column) -> DataFrame:
+    """Rows of each valid file, and ``base`` plus the rows up to it.
+
+    Files are summed up within their landing day; only the days' totals are
+    added up in one place.
+    """
+    files = validated.where(F.col("valid")).select(
+        "file_name", "landed_at", F.col("stations").alias("rows_loaded"), F.to_date("landed_at").alias("day"))
+    earlier_days = Window.orderBy("of_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = files.groupBy(F.col("day").alias("of_day")).agg(F.sum("rows_loaded").alias("rows")).select(
+        "of_day", F.coalesce(F.sum("rows").over(earlier_days), F.lit(0)).alias("earlier"))
+    so_far = Window.partitionBy("day").orderBy("landed_at", "file_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        files.withColumn("today", F.sum("rows_loaded").over(so_far))
+        .join(days, F.col("day").eqNullSafe(F.col("of_day")))
+        .select("file_name", "landed_at", "rows_loaded", (base + F.col("earlier") + F.col("today")).cast("long").alias("raw_rows_after"))
     )

@@ -47,14 +47,6 @@ def ensure_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("ing
     writer.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("ingest_date",)) -> None:
-    """Append rows as they are; duplicates are kept."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                   dynamic: bool = False) -> None:
     """Replace a table's contents as a whole, so expired rows disappear.

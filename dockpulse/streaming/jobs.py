@@ -88,8 +88,7 @@ def stream_refresh(payloads: DataFrame, history: RawHistory, marts: MartPaths, c
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = feed.readings_of(feed.parse_payloads(batch)).withColumn("load_batch", F.lit(batch_id).cast("long"))
-        publish_table(rows, history.live_path, partition_by=("load_batch", "ingest_date"), dynamic=True)
+        history.write_load(feed.readings_of(feed.parse_payloads(batch)), batch_id)
         when = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         raw = history.read(spark)
         publish_table(order_newest_first(hourly_fact(raw, when)), marts.fact)
@@ -101,7 +100,7 @@ def stream_refresh(payloads: DataFrame, history: RawHistory, marts: MartPaths, c
                                                                    quality.SNAPSHOT_CHECKS).collect()]
         quality.gate(snap_report, "snapshot")
         if results is not None:
-            results.append(RefreshResult([], [], fact_report, snap_report))
+            results.append(RefreshResult(None, [], fact_report, snap_report))
 
     return _trigger(payloads.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint), catch_up).start()
 
@@ -131,27 +130,6 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys):
     return cond
 
 
-def upsert_versioned(batch: DataFrame, table_root: str, keys, batch_id: int) -> str:
-    """Merge changed rows into a keyed table stored as numbered versions.
-
-    Version ``batch_id`` is written from the previous version and the batch,
-    so re-running a batch rewrites the same version; readers take the
-    highest committed version.
-    """
-    spark = batch.sparkSession
-    target = f"{table_root}/v={batch_id:012d}"
-    previous = latest_version(spark, table_root, below=batch_id)
-    changed = batch.dropDuplicates(list(keys))
-    if previous is not None:
-        old = spark.read.parquet(previous)
-        kept = old.join(changed, _null_safe_keys(old, changed, keys), "left_anti")
-        merged = kept.unionByName(changed)
-    else:
-        merged = changed
-    merged.write.mode("overwrite").parquet(target)
-    return target
-
-
 def latest_version(spark: SparkSession, table_root: str, below: int | None = None) -> str | None:
     """Path of the highest committed version folder of a versioned table."""
     if not path_exists(spark, table_root):
