@@ -1,11 +1,11 @@
 """Licence notices found through a positional index of their rarest words.
 
-Every licence template is indexed by word: which template holds it, and at
-which place.  A document is looked up by the licence words it holds that are
-rarest in the corpus.  Each posting of such a word says where the template
-would have to start in the document; postings that agree on the start support
-each other.  A template counts as present when enough of its words stand at
-their places and its mandatory phrases stand there too.
+Every mandatory phrase of a licence template is indexed by the one of its words
+that is rarest in the corpus, with that word's place in the phrase.  Wherever
+a document holds such a word, the whole phrase is looked for around it.  A
+template counts as present when its mandatory phrases stand near each other
+and enough of its words stand at their places there.  Each template is looked
+up by itself, so a document may hold any number of them.
 
 The templates are few and fixed; the documents are read in place, without a
 shuffle of their texts.
@@ -14,6 +14,7 @@ shuffle of their texts.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -61,24 +62,20 @@ TEMPLATES = (
     Template("all-rights-reserved", "all rights reserved", ("all rights reserved",)),
 )
 
-# Licence words a document is looked up by, the rarest in the corpus first.
-LOOKUP_WORDS = 8
 # Share of a template's words that must stand at their places.
 MIN_SHARE = 0.6
 
 
 class LicenceIndex:
-    """Positional postings of the templates' words, with each word's rarity in the corpus."""
+    """The templates' phrases by their rarest words, with each word's rarity in the corpus."""
 
     def __init__(self, templates: tuple[Template, ...], phrases: dict[str, str], counts: dict[bytes, int]):
         fold = lambda text: tuple(fold_words(text.encode()))
         self.templates = [(t.label, fold(t.notice), [fold(phrase) for phrase in t.mandatory]) for t in templates]
         self.phrases = [(fold(phrase), label) for phrase, label in phrases.items()]
         self.idf = {word: math.log((counts.get(b"", 0) + 2) / (n + 1)) for word, n in counts.items() if word}
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for number, (_, words, _) in enumerate(self.templates):
-            for place, word in enumerate(words):
-                self.postings[word].append((number, place))
+        every = [phrase for phrase, _ in self.phrases] + [phrase for _, _, mandatory in self.templates for phrase in mandatory]
+        self.rarest = {phrase: max(range(len(phrase)), key=lambda i: self.idf[phrase[i]]) for phrase in every}
 
     def places(self, words: list[bytes]) -> dict[bytes, list[int]]:
         """Where each licence word stands in a document."""
@@ -91,23 +88,21 @@ class LicenceIndex:
 
     def phrase_starts(self, phrase: tuple[bytes, ...], words: list[bytes], places: dict[bytes, list[int]]) -> list[int]:
         """Every place where the phrase's words stand one after the other, sought by its rarest word."""
-        offset = max(range(len(phrase)), key=lambda i: self.idf[phrase[i]])
+        offset = self.rarest[phrase]
         return [at - offset for at in places.get(phrase[offset], ())
                 if at >= offset and tuple(words[at - offset:at - offset + len(phrase)]) == phrase]
 
     def notices(self, words: list[bytes], places: dict[bytes, list[int]]) -> dict[str, float]:
         """Labels of the templates present, each with the share of its words' rarity found in place."""
-        rare = sorted((word for word in places if word in self.postings), key=lambda w: (-self.idf[w], w))[:LOOKUP_WORDS]
         found: dict[str, float] = {}
-        for number in {number for word in rare for number, _ in self.postings[word]}:
-            label, notice, mandatory = self.templates[number]
+        for label, notice, mandatory in self.templates:
             phrases = [self.phrase_starts(phrase, words, places) for phrase in mandatory]
             if not all(phrases):
                 continue
-            # Where the notice would start, by each rare word's place in it.
-            starts = {at - place for word in rare for other, place in self.postings[word] if other == number for at in places[word]}
-            for start in starts:
-                if not all(any(start <= at < start + len(notice) for at in stands) for stands in phrases):
+            # Every place where the notice could start and still hold its first mandatory phrase.
+            for start in {start for at in phrases[0] for start in range(at - len(notice) + 1, at + 1)}:
+                following = [bisect_left(stands, start) for stands in phrases]
+                if not all(i < len(stands) and stands[i] < start + len(notice) for i, stands in zip(following, phrases)):
                     continue
                 held = [word for place, word in enumerate(notice) if 0 <= start + place < len(words) and words[start + place] == word]
                 if len(held) >= MIN_SHARE * len(notice):
