@@ -1,17 +1,18 @@
-"""Word bigram model with interpolated modified Kneser-Ney smoothing.
+"""Word n-gram model with interpolated modified Kneser-Ney smoothing.
 
 N-grams are counted where the texts are, summed up by parts of the hash
 space, and stored as sorted arrays of hashes with their counts.  Scoring tasks
 map these files into memory, so a task holds only the pages it looks up.
 
-The chance of a word w after u is
+The chance of a word w after the words u is
 
-    (c(u w) - D(c(u w))) / c(u)  +  spare(u) * P(w)
+    (c(u w) - D(c(u w))) / c(u)  +  spare(u) * P(w | u without its first word)
 
-where D is a discount for words seen once, twice or more often after u,
-spare(u) is what the discounts of u's successors leave over, and P(w) is the
-like estimate from the number of different words that w follows, with the
-rest spread evenly over all words and one unknown word.
+where D is a discount for n-grams seen once, twice or more often, and spare(u)
+is what the discounts of u's successors leave over.  The longest n-grams count
+as often as they occur, shorter ones by how many different words they follow.
+What the single words leave over is spread evenly over all words and one
+unknown word.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.llm.shared_arrays import SharedArrays
-from dockpulse.llm.words import WordHashes, mix, text_bytes, unmix
+from dockpulse.llm.words import WordHashes, mix, text_bytes
 from dockpulse.session import checkpoint_root, shared_work_dir
 
+# Words in the longest n-grams.
+ORDER = 3
 # The marks before the first and after the last word of a text; words are never empty or hold spaces.
 START, END = b" start", b" end"
 # So many words are looked up at a time; bounds a task's memory.
@@ -37,15 +40,14 @@ PLAIN_EXTRA = 0.1
 _U32 = np.uint64(32)
 
 
-def _token_runs(texts: Iterator[bytes], hashes: WordHashes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Tokens of some texts at a time: their hashes, those of the tokens before them, and each text's length."""
+def _token_runs(texts: Iterator[bytes], hashes: WordHashes, order: int) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
+    """Tokens of some texts at a time: their hashes, those of the tokens before them (the nearest first), and each text's length."""
     start, held, lengths = hashes[START], [], []
 
-    def run() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def run() -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         tokens, sizes = np.concatenate(held), np.array(lengths)
-        before = np.concatenate([tokens[:1], tokens[:-1]])
-        before[np.cumsum(sizes) - sizes] = start
-        return tokens, before, sizes
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return tokens, [np.where(place >= back, np.roll(tokens, back), np.uint64(start)) for back in range(1, order)], sizes
 
     for text in texts:
         held.append(hashes.of([*text.lower().split(), END]))
@@ -57,85 +59,91 @@ def _token_runs(texts: Iterator[bytes], hashes: WordHashes) -> Iterator[tuple[np
         yield run()
 
 
-def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """One number for a word and the next, from half of either's hash; ``unmix`` gives the halves back."""
-    return mix((before >> _U32 << _U32) | (tokens >> _U32))
+def _grams(tokens: np.ndarray, before: list[np.ndarray]) -> np.ndarray:
+    """One column for each token with those before it, in their order, as halves of their hashes."""
+    return np.stack([(words >> _U32).astype(np.uint32) for words in [*before[::-1], tokens]])
 
 
-def _summed(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Distinct keys in order, with the sums of their rows."""
+def _gram_keys(grams: np.ndarray) -> np.ndarray:
+    """One number for each column of words."""
+    keys = np.zeros(grams.shape[1], np.uint64)
+    for words in grams:
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + words + np.uint64(1))
+    return keys
+
+
+def _summed(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys in order, a row of each, and the sums of their rows."""
     if not len(keys):
-        return keys, columns
+        return keys, np.empty(0, np.int64), columns
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
-    return keys[starts], [np.add.reduceat(column[order], starts) for column in columns]
+    return keys[starts], order[starts], [np.add.reduceat(column[order], starts) for column in columns]
 
 
 def _part_cuts(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each part of the hash space begins among sorted keys."""
-    high = keys >> _U32 if keys.dtype == np.uint64 else keys.astype(np.uint64)
-    return np.searchsorted((high * np.uint64(parts)) >> _U32, np.arange(parts + 1))
+    return np.searchsorted(((keys >> _U32) * np.uint64(parts)) >> _U32, np.arange(parts + 1))
 
 
-_ROWS = "kind string, part int, keys binary, counts binary"
+_ROWS = "kind string, size int, part int, keys binary, counts binary"
+_SCHEMA = pa.schema([("kind", pa.string()), ("size", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+# Columns of counts of each kind of table; a context has its total, and how many successors were seen once, twice and more often.
+_WIDTHS = {"word": 1, "gram": 1, "context": 4}
 
 
-def _part_rows(kind: str, keys: np.ndarray, columns: list[np.ndarray], parts: int) -> list[dict]:
+def _part_rows(kind: str, size: int, keys: np.ndarray, columns: list[np.ndarray], parts: int, grams: np.ndarray | None = None) -> list[dict]:
+    """Rows for each part of the hash space; n-grams travel as their words, as shorter ones are made of them."""
     cuts = _part_cuts(keys, parts)
     # Narrow counts travel as one column after the other.
-    return [{"kind": kind, "part": part, "keys": keys[a:b].tobytes(),
+    return [{"kind": kind, "size": size, "part": part, "keys": (keys[a:b] if grams is None else grams[:, a:b]).tobytes(),
              "counts": np.concatenate([column[a:b] for column in columns]).astype(np.uint32).tobytes()}
             for part, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if a < b]
 
 
-def _counted(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Words and pairs of words with their counts in a batch of texts."""
-    schema = pa.schema([("kind", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+def _counted(parts: int, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Words and the longest n-grams with their counts in a batch of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found: dict[str, list] = {"word": [], "pair": []}
-            for tokens, before, _ in _token_runs((text.as_py() for text in batch.column(0)), hashes):
-                found["word"].append(np.unique(tokens, return_counts=True))
-                found["pair"].append(np.unique(_pair_keys(before, tokens), return_counts=True))
-            rows = []
-            for kind, runs in found.items():
-                if runs:
-                    keys, (counts,) = _summed(np.concatenate([run[0] for run in runs]), [np.concatenate([run[1] for run in runs])])
-                    rows += _part_rows(kind, keys, [counts], parts)
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            for tokens, before, _ in _token_runs((text.as_py() for text in batch.column(0)), hashes, order):
+                once = [np.ones(len(tokens), np.int64)]
+                words, _, counts = _summed(tokens, once)
+                rows = _part_rows("word", 1, words, counts, parts)
+                grams = _grams(tokens, before)
+                keys, places, counts = _summed(_gram_keys(grams), once)
+                yield pa.RecordBatch.from_pylist(rows + _part_rows("gram", order, keys, counts, parts, grams[:, places]), _SCHEMA)
 
     return count
 
 
-_WIDTHS = {"word": (np.uint64, 1), "pair": (np.uint64, 1), "context": (np.uint32, 4), "follower": (np.uint32, 1)}
-
-
 def _stored(shared: SharedArrays, parts: int) -> Callable[[pa.Table], pa.Table]:
-    """Sum up one part of one kind, store it, and pass on what other kinds and the discounts need."""
-    schema = pa.schema([("kind", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+    """Sum up one part of one table, store it, and pass on what other tables and the discounts need."""
 
     def store(group: pa.Table) -> pa.Table:
-        kind, part = group["kind"][0].as_py(), group["part"][0].as_py()
-        key_type, width = _WIDTHS[kind]
-        keys = np.concatenate([np.frombuffer(x.as_py(), key_type) for x in group["keys"]])
-        tables = [np.frombuffer(x.as_py(), np.uint32).reshape(width, -1).astype(np.int64) for x in group["counts"]]
-        keys, columns = _summed(keys, list(np.concatenate(tables, axis=1)))
-        shared.save(f"{kind}-{part}", keys)
+        kind, size, part = (group[name][0].as_py() for name in ("kind", "size", "part"))
+        if kind == "gram":
+            grams = np.concatenate([np.frombuffer(x.as_py(), np.uint32).reshape(size, -1) for x in group["keys"]], axis=1)
+            keys = _gram_keys(grams)
+        else:
+            keys = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in group["keys"]])
+        tables = [np.frombuffer(x.as_py(), np.uint32).reshape(_WIDTHS[kind], -1).astype(np.int64) for x in group["counts"]]
+        keys, places, columns = _summed(keys, list(np.concatenate(tables, axis=1)))
+        shared.save(f"{kind}-{size}-{part}", keys)
         for number, column in enumerate(columns):
             # Nearly all counts are small, so most parts need one or two bytes for each.
-            shared.save(f"{kind}-{part}-{number}", column.astype(np.min_scalar_type(int(column.max()))))
+            shared.save(f"{kind}-{size}-{part}-{number}", column.astype(np.min_scalar_type(int(column.max()))))
         counts = columns[0]
         totals = np.array([counts.sum(), len(keys), *((counts == n).sum() for n in (1, 2, 3, 4)), (counts > 2).sum()], np.int64)
-        rows = [{"kind": f"{kind} totals", "part": part, "keys": b"", "counts": totals.tobytes()}]
-        if kind == "pair":
-            halves = unmix(keys)
-            context, seen = _summed((halves >> _U32).astype(np.uint32), [counts, counts == 1, counts == 2, counts > 2])
-            follower, before = _summed(halves.astype(np.uint32), [np.ones(len(keys), np.int64)])
-            rows += _part_rows("context", context, [column.astype(np.int64) for column in seen], parts) + _part_rows("follower", follower, before, parts)
-        return pa.Table.from_pylist(rows, schema)
+        rows = [{"kind": f"{kind} totals", "size": size, "part": part, "keys": b"", "counts": totals.tobytes()}]
+        if kind == "gram" and size > 1:
+            grams = grams[:, places]
+            context, _, seen = _summed(_gram_keys(grams[:-1]), [counts, *(found.astype(np.int64) for found in (counts == 1, counts == 2, counts > 2))])
+            shorter, places, before = _summed(_gram_keys(grams[1:]), [np.ones(len(keys), np.int64)])
+            rows += _part_rows("context", size, context, seen, parts) + _part_rows("gram", size - 1, shorter, before, parts, grams[1:, places])
+        return pa.Table.from_pylist(rows, _SCHEMA)
 
     return store
 
@@ -148,17 +156,17 @@ def _discounts(totals: np.ndarray) -> np.ndarray:
     return np.array([0.0, *(min(max(value, 0.05), k - 0.05) for k, value in enumerate(found, 1))])
 
 
-class BigramModel:
+class NgramModel:
     """The stored tables, with the few numbers that hold for all words."""
 
-    def __init__(self, shared: SharedArrays, parts: int, totals: dict[str, np.ndarray]):
-        self.shared, self.parts = shared, parts
+    def __init__(self, shared: SharedArrays, parts: int, order: int, totals: dict[tuple[str, int], np.ndarray]):
+        self.shared, self.parts, self.order = shared, parts, order
         zero = np.zeros(7, np.int64)
-        self.train_tokens, self.vocabulary = totals.get("word totals", zero)[:2].tolist()
-        followers = totals.get("follower totals", zero)
-        self.pair_discounts, self.follower_discounts = _discounts(totals.get("pair totals", zero)), _discounts(followers)
-        self.pair_kinds = int(followers[0])
-        self.even_share = float(self.follower_discounts[1:] @ followers[[2, 3, 6]]) / self.pair_kinds if self.pair_kinds else 1.0
+        self.train_tokens, self.vocabulary = totals.get(("word totals", 1), zero)[:2].tolist()
+        self.discounts = {size: _discounts(totals.get(("gram totals", size), zero)) for size in range(1, order + 1)}
+        single = totals.get(("gram totals", 1), zero)
+        self.single_total = int(single[0])
+        self.even_share = float(self.discounts[1][1:] @ single[[2, 3, 6]]) / self.single_total if self.single_total else 1.0
         self._open: dict[str, np.ndarray] = {}
 
     def _array(self, name: str) -> np.ndarray:
@@ -169,56 +177,59 @@ class BigramModel:
                 self._open[name] = np.empty(0, np.uint64)
         return self._open[name]
 
-    def counts(self, kind: str, keys: np.ndarray) -> list[np.ndarray]:
+    def counts(self, kind: str, size: int, keys: np.ndarray) -> list[np.ndarray]:
         """The stored counts of each key, 0 for unknown ones."""
         wanted, places = np.unique(keys, return_inverse=True)
-        found = [np.zeros(len(wanted), np.int64) for _ in range(_WIDTHS[kind][1])]
+        found = [np.zeros(len(wanted), np.int64) for _ in range(_WIDTHS[kind])]
         cuts = _part_cuts(wanted, self.parts)
         for part in np.flatnonzero(np.diff(cuts)).tolist():
-            own, table = slice(cuts[part], cuts[part + 1]), self._array(f"{kind}-{part}")
+            own, table = slice(cuts[part], cuts[part + 1]), self._array(f"{kind}-{size}-{part}")
             if len(table):
                 at = np.minimum(np.searchsorted(table, wanted[own]), len(table) - 1)
                 held = table[at] == wanted[own]
                 for number, column in enumerate(found):
-                    column[own] = np.where(held, self._array(f"{kind}-{part}-{number}")[at], 0)
+                    column[own] = np.where(held, self._array(f"{kind}-{size}-{part}-{number}")[at], 0)
         return [column[places] for column in found]
 
-    def log_chances(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of each token's chance after the one before it."""
-        (after,) = self.counts("follower", (tokens >> _U32).astype(np.uint32))
+    def log_chances(self, tokens: np.ndarray, *before: np.ndarray) -> np.ndarray:
+        """log10 of each token's chance after the ``order`` - 1 tokens before it, the nearest first."""
+        grams = _grams(tokens, list(before))
         chance = self.even_share / (self.vocabulary + 1)
-        if self.pair_kinds:
-            chance = chance + (after - self.follower_discounts[np.minimum(after, 3)]) / self.pair_kinds
-        (pair,) = self.counts("pair", _pair_keys(before, tokens))
-        total, once, twice, more = self.counts("context", (before >> _U32).astype(np.uint32))
-        spare = self.pair_discounts[1] * once + self.pair_discounts[2] * twice + self.pair_discounts[3] * more
-        seen = np.maximum(total, 1)
-        return np.log10(np.where(total > 0, (pair - self.pair_discounts[np.minimum(pair, 3)] + spare * chance) / seen, chance))
+        for size in range(1, self.order + 1):
+            own, off = grams[self.order - size:], self.discounts[size]
+            (count,) = self.counts("gram", size, _gram_keys(own))
+            if size == 1:
+                chance = chance + (count - off[np.minimum(count, 3)]) / max(1, self.single_total)
+                continue
+            total, once, twice, more = self.counts("context", size, _gram_keys(own[:-1]))
+            spare = off[1] * once + off[2] * twice + off[3] * more
+            chance = np.where(total > 0, (count - off[np.minimum(count, 3)] + spare * chance) / np.maximum(total, 1), chance)
+        return np.log10(chance)
 
 
-def fit_bigrams(documents: DataFrame, *, text_column: str = "text") -> BigramModel:
-    """Count all words and pairs of words, and store the model in the shared folder.
+def fit_ngrams(documents: DataFrame, *, order: int = ORDER, text_column: str = "text") -> NgramModel:
+    """Count all words and all n-grams of up to ``order`` words, and store the model in the shared folder.
 
     A null text counts as empty: its end is its only token.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    work = shared_work_dir(spark, "bigrams")
+    work = shared_work_dir(spark, "ngrams")
     shared = SharedArrays(f"{work}/arrays")
-    (
-        documents.select(text_bytes(text_column).alias("text")).mapInArrow(_counted(parts), _ROWS)
-        .groupBy("kind", "part").applyInArrow(_stored(shared, parts), _ROWS).write.parquet(f"{work}/counted")
-    )
-    counted = spark.read.parquet(f"{work}/counted")
-    counted.where("kind in ('context', 'follower')").groupBy("kind", "part").applyInArrow(_stored(shared, parts), _ROWS).write.parquet(f"{work}/derived")
-    totals: dict[str, np.ndarray] = {}
-    for row in counted.where("kind like '% totals'").unionByName(spark.read.parquet(f"{work}/derived")).select("kind", "counts").collect():
-        totals[row.kind] = totals.get(row.kind, 0) + np.frombuffer(row.counts, np.int64)
-    return BigramModel(shared, parts, totals)
-
-
-def score_texts(documents: DataFrame, model: BigramModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    counted = documents.select(text_bytes(text_column).alias("text")).mapInArrow(_counted(parts, order), _ROWS)
+    totals: dict[tuple[str, int], np.ndarray] = {}
+    # Each step stores the n-grams of one size, and the contexts of those one word longer.
+    for size in range(order, 0, -1):
+        counted.groupBy("kind", "size", "part").applyInArrow(_stored(shared, parts), _ROWS).write.parquet(f"{work}/{size}")
+        stored = spark.read.parquet(f"{work}/{size}")
+        for row in stored.where("kind like '% totals'").select("kind", "size", "counts").collect():
+            totals[row.kind, row.size] = totals.get((row.kind, row.size), 0) + np.frombuffer(row.counts, np.int64)
+        counted = stored.where("kind not like '% totals'")
+    return NgramModel(shared, parts, order, totals)
+
+
+def score_texts(documents: DataFrame, model: NgramModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """How likely the model takes each text to be.
 
     Returns one row per input row: the id column, ``n_tokens`` (words and the
@@ -233,10 +244,10 @@ def score_texts(documents: DataFrame, model: BigramModel, *, id_column: str = "d
         scale = model.train_tokens + PLAIN_EXTRA * (model.vocabulary + 1)
         for batch in batches:
             columns: list[list[np.ndarray]] = []
-            for tokens, before, sizes in _token_runs((text.as_py() for text in batch.column(1)), hashes):
+            for tokens, before, sizes in _token_runs((text.as_py() for text in batch.column(1)), hashes, model.order):
                 starts = np.cumsum(sizes) - sizes
-                (count,) = model.counts("word", tokens)
-                scores = np.add.reduceat(model.log_chances(tokens, before), starts)
+                (count,) = model.counts("word", 1, tokens)
+                scores = np.add.reduceat(model.log_chances(tokens, *before), starts)
                 columns.append([sizes, np.add.reduceat((count > 0).astype(np.int64), starts),
                                 np.add.reduceat(np.log10((count + PLAIN_EXTRA) / scale), starts), scores, 10 ** np.minimum(-scores / sizes, 300)])
             if columns:

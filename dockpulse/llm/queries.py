@@ -84,7 +84,7 @@ def language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability, by a model of nine tenths of the documents."""
     documents = scan_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = kneser_ney.fit_bigrams(documents.where(_remainder(10) != 0))
+    model = kneser_ney.fit_ngrams(documents.where(_remainder(10) != 0))
     scored = kneser_ney.score_texts(documents, model)
     return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.train_tokens).cast("long").alias("train_tokens"), F.col("plain_score").alias("base_score"), "score", "perplexity")

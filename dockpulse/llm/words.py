@@ -45,14 +45,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def unmix(values: np.ndarray) -> np.ndarray:
-    """Undo ``mix``."""
-    inverse = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
-    values = (values ^ (values >> np.uint64(32))) * inverse
-    values = (values ^ (values >> np.uint64(32))) * inverse
-    return values ^ (values >> np.uint64(32))
-
-
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     """One hash for every run of ``length`` consecutive words."""
     count = len(words) - length + 1
