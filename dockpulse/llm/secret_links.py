@@ -31,7 +31,7 @@ WEAK_VALUE_CHARS = 4
 WEAK_KINDS = ("identifier", "secret", "endpoint")
 KINDS = STRONG_KINDS + WEAK_KINDS
 
-# How far apart, in characters, parts of one credential may stand.
+# How many characters may stand between parts of one credential.
 SCOPE_CHARS = 300
 
 _SPANS = "array<struct<start:int,kind:int,end:int,value_chars:int>>"
@@ -93,10 +93,17 @@ def _linked(found: DataFrame) -> DataFrame:
     # Equal rows have equal parts, so each text's parts are looked at once.
     parts = (
         found.where(F.size("short") + F.size("around") > 0).dropDuplicates(["row_key"])
-        .select("row_key", F.explode(F.concat("short", "around", "strong")).alias("part")).select("row_key", "part", "part.start", "part.kind")
+        .select("row_key", F.explode(F.concat("short", "around", "strong")).alias("part")).select("row_key", "part", "part.start", "part.end", "part.kind")
     )
-    scope = Window.partitionBy("row_key").orderBy("start").rangeBetween(-SCOPE_CHARS, SCOPE_CHARS)
-    near = lambda *names: F.max(reduce(Column.__or__, (F.col("kind") == kind[name] for name in names))).over(scope)
+    # A complement is near if one that starts no later ends shortly before the part, or one that starts no earlier follows shortly.
+    ahead = Window.partitionBy("row_key").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    behind = Window.partitionBy("row_key").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def near(*names: str) -> Column:
+        among = reduce(Column.__or__, (F.col("kind") == kind[name] for name in names))
+        return ((F.max(F.when(among, F.col("end"))).over(ahead) >= F.col("start") - SCOPE_CHARS)
+                | (F.min(F.when(among, F.col("start"))).over(behind) <= F.col("end") + SCOPE_CHARS))
+
     complete = F.when(F.col("kind") == kind["secret"], near("identifier", "endpoint", "access")).otherwise(near("secret", "assign", "hex"))
     weak = F.col("kind") >= len(STRONG_KINDS)
     return parts.withColumn("complete", complete).where(weak & F.col("complete")).groupBy("row_key").agg(F.collect_list("part").alias("linked"))
