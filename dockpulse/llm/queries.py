@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import centroid_langid, chunked_bpe, kneser_ney, latent_decontamination, license_index, parity_join, preference_ranking, quality_outliers, secret_links, suffix_dedup
+from dockpulse.llm import centroid_langid, chunked_bpe, kneser_ney, latent_decontamination, license_index, parity_join, preference_ranking, quality_outliers, secret_links, suffix_dedup, token_counts
 from dockpulse.sources.tables import scan_table
 
 
@@ -97,3 +97,12 @@ def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("phrase_starts").cast("long").alias("n_base"),
         F.array_min("phrase_starts").alias("first_word"), F.array_max("phrase_starts").alias("last_word"),
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def token_totals(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 512 tokens."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        count = token_counts.token_counter(file.read())
+    counted = scan_table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
