@@ -20,8 +20,9 @@ from tokenizers import Tokenizer
 
 from dockpulse.llm.chunked_bpe import SPLIT_PATTERN
 
-# Distinct words a task remembers before it starts afresh; bounds its memory.
+# Distinct words a task remembers before it starts afresh, and how long they may be; bounds its memory.
 REMEMBERED_WORDS = 500_000
+REMEMBERED_CHARS = 64
 
 # Unicode's white space.  A step from another character to white space always
 # ends a pre-token, so a word with the space before it can be counted alone.
@@ -55,13 +56,14 @@ class _WordCounts(dict):
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         if not _SETTLED.fullmatch(word) or any(token in word for token in self.added):
             count = self.merged(word)
         else:
             count = sum(1 if part in self.whole else self.merged(part) for part in self.split.findall(word))
-        self[word] = count
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = count
         return count
 
 
