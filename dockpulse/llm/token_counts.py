@@ -26,12 +26,12 @@ REMEMBERED_CHARS = 64
 
 # Unicode's white space.  A step from another character to white space always
 # ends a pre-token, so a word with the space before it can be counted alone.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 # Latin, Cyrillic, common punctuation and Han: no Unicode version reads these
 # characters differently.  Words with others are left to the tokenizer.
-_SETTLED = re.compile(r"[\x00-ɏЀ-ӿ‐-‧€、。一-龥]*")
+_SETTLED = re.compile(r"[\x00-\u024f\u0400-\u04ff\u2010-\u2027\u20ac\u3001\u3002\u4e00-\u9fa5]*")
 
 
 def whole_tokens(tokenizer_json: str) -> frozenset[str]:

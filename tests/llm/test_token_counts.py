@@ -13,8 +13,8 @@ from dockpulse.llm import queries, token_counts
 
 RANDOM = random.Random(3)
 PARTS = [
-    "word", "Word", "naïve", "über", "слово", "漢字", "ไทย", "العربية", "é", "😀", "👩‍👩‍👧", "don't", "'s", "'", "12", "3.5", "½", "²", "_", "!?", "...", "\x00", "\x1c",
-    " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x85", "\xa0", " ", "᠎", " ", "​", " ", " ", "　", "﻿",
+    "word", "Word", "naïve", "über", "слово", "漢字", "ไทย", "العربية", "é", "😀", "👩\u200d👩\u200d👧", "don't", "'s", "'", "12", "3.5", "½", "²", "_", "!?", "...", "\x00", "\x1c",
+    " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x85", "\xa0", "\u1680", "\u180e", "\u2003", "\u200b", "\u2028", "\u202f", "\u3000", "\ufeff",
     "<|endoftext|>", "<|endoftext|", "endoftext|>", "aaaaaaaaaaaaaaaa", "𝒳", "ǅ", "́",
 ]
 TEXTS = [None, "", " ", "\n\n", "<|endoftext|>", " <|endoftext|> ", "x" * 20_000, "word " * 30_000,
