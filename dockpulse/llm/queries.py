@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import centroid_langid, chunked_bpe, kneser_ney, latent_decontamination, license_index, parity_join, preference_ranking, quality_outliers, secret_links, suffix_dedup, token_counts
+from dockpulse.llm import centroid_langid, chunked_bpe, kneser_ney, latent_decontamination, license_index, parity_join, preference_ranking, quality_outliers, ranked_search, secret_links, suffix_dedup, token_counts
 from dockpulse.sources.tables import scan_table
 
 
@@ -106,3 +106,8 @@ def token_totals(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     counted = scan_table(spark, tables_dir, "documents").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count("text").alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(scan_table(spark, tables_dir, "documents"), scan_table(spark, tables_dir, "benchmark"))
