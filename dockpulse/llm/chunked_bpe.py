@@ -12,6 +12,7 @@ run of letters longer than the overlap, say), the text isn't cut there.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -21,6 +22,7 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 # How the rank files of this kind expect a text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,6 +56,29 @@ def encoder(ranks: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[Column], Co
     return encode
 
 
+_CHECKED = StructType().add("ids", BinaryType()).add("decoded_sha256", StringType())
+
+
+def _checked(ranks: bytes, pattern: str, given: str) -> Callable[[Column], Column]:
+    """A column function from ``text`` or packed ``ids`` to the ids and the SHA-256 of what they decode to.
+
+    Encoding and decoding share one Python worker, and decoded texts don't leave it.
+    """
+
+    @F.arrow_udf(_CHECKED)
+    def check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = _encoding(ranks, pattern)
+        for values in batches:
+            packed, digests = [], []
+            for value in values:
+                ids = encoding.encode_ordinary(value.as_py()) if given == "text" else np.frombuffer(value.as_py(), "<u4").tolist()
+                packed.append(np.array(ids, "<u4").tobytes())
+                digests.append(hashlib.sha256(encoding.decode_bytes(ids)).hexdigest())
+            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(digests, pa.string())], ["ids", "decoded_sha256"])
+
+    return check
+
+
 def decoder(ranks: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
     """A column function from packed ids to the UTF-8 bytes they stand for."""
 
@@ -125,10 +150,11 @@ def text_pieces(texts: DataFrame, pattern: str = SPLIT_PATTERN, chunk_chars: int
 def encode_documents(documents: DataFrame, ranks: bytes, *, id_column: str = "doc_id", text_column: str = "text",
                      pattern: str = SPLIT_PATTERN, chunk_chars: int = CHUNK_CHARS,
                      overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
-    """The ids of every text, as rows (id column, ``ids``).
+    """The ids of every text, as rows (id column, ``ids``, ``decoded_sha256``).
 
-    ``ids`` packs the ids as little-endian unsigned 32-bit integers.  A null
-    text counts as empty and gets no ids.  Every input row gives one output
+    ``ids`` packs the ids as little-endian unsigned 32-bit integers;
+    ``decoded_sha256`` is the digest of the bytes they decode to.  A null text
+    counts as empty and gets no ids.  Every input row gives one output
     row, repeated rows included; other input columns are ignored.  Special
     tokens in a text are ordinary text.
     """
@@ -144,7 +170,9 @@ def encode_documents(documents: DataFrame, ranks: bytes, *, id_column: str = "do
         pieces.repartition("digest", "start").select("digest", "start", encode("piece").alias("ids"))
         .groupBy("digest").agg(F.expr("listagg(ids) within group (order by start)").alias("ids"))
     )
+    checked = encoded.select("digest", _checked(ranks, pattern, "ids")("ids").alias("found"))
     return (
-        rows.where(~is_long).select(id_column, encode("text").alias("ids"))
-        .unionByName(long_rows.select(id_column, "digest").join(encoded, "digest").select(id_column, "ids"))
+        rows.where(~is_long).select(id_column, _checked(ranks, pattern, "text")("text").alias("found"))
+        .unionByName(long_rows.select(id_column, "digest").join(checked, "digest").select(id_column, "found"))
+        .select(id_column, "found.*")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.llm import centroid_langid, chunked_bpe, kneser_ney, latent_decontamination, license_index, parity_join, preference_ranking, quality_outliers, ranked_search, secret_links, suffix_dedup, token_counts
+from dockpulse.session import prepare_session
 from dockpulse.sources.tables import scan_table
 
 
@@ -18,11 +19,11 @@ def _remainder(divisor: int) -> Column:
 
 def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
+    prepare_session(spark)
     ranks = chunked_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = chunked_bpe.encode_documents(scan_table(spark, tables_dir, "documents"), ranks)
     return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(chunked_bpe.decoder(ranks)("ids"), 256).alias("decoded_sha256"))
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
