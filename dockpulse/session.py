@@ -25,10 +25,14 @@ _ADAPTIVE = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
 }
 
+# Python workers receive at most so many bytes at a time, so that long texts
+# don't add up in their memory.
+_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20)}
+
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on to an existing session."""
-    for key, value in {**_ADAPTIVE, **_REQUIRED}.items():
+    for key, value in {**_ADAPTIVE, **_REQUIRED, **_BATCHES}.items():
         spark.conf.set(key, value)
     master = spark.sparkContext.master or ""
     if spark.sparkContext.getCheckpointDir() is None and (_configured_root(spark) or master.startswith("local")):
