@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.timefns import floor_hour
 from dockpulse.operators.rollup import hourly_rollup
 from dockpulse.operators.staging import stage_readings
-from dockpulse.plans.ingest import RawHistory
+from dockpulse.plans.ingest import LOAD_COLUMN, RawHistory
 from dockpulse.schemas import FACT_COLUMNS, FACT_KEYS
 from dockpulse.sources.tables import path_exists, publish_table
 
@@ -44,6 +44,25 @@ def _keys_match(left: DataFrame, right: DataFrame):
     return cond
 
 
+def touched_hours(new_raw: DataFrame) -> DataFrame:
+    """The groups of the hourly history that new readings fall into."""
+    return stage_readings(new_raw).select(
+        F.col("id").alias("bike_point_id"), "common_name", "terminal_name", "lat", "lon",
+        floor_hour(F.col("ingested_at")).alias("hour_timestamp"),
+    ).distinct()
+
+
+def recompute_hours(raw: DataFrame, touched: DataFrame) -> DataFrame:
+    """Hourly rows of the touched groups, from all their readings in ``raw``."""
+    keyed = stage_readings(raw).withColumns({"bike_point_id": F.col("id"), "hour_timestamp": floor_hour(F.col("ingested_at"))})
+    return hourly_rollup(keyed.join(touched, _keys_match(keyed, touched), "left_semi").drop("bike_point_id", "hour_timestamp"))
+
+
+def without_hours(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Stored hourly rows outside the touched groups."""
+    return stored.join(touched, _keys_match(stored, touched), "left_anti")
+
+
 def upsert_history(spark: SparkSession, path: str, raw: RawHistory, new_raw: DataFrame, load: int) -> list:
     """Add a load's readings to the raw history and merge them into the stored hourly one; returns the days rewritten.
 
@@ -53,25 +72,15 @@ def upsert_history(spark: SparkSession, path: str, raw: RawHistory, new_raw: Dat
     text) happens before anything is written, so both tables stay as they were;
     a load repeated after a crash replaces its own readings.
     """
-    staged_new = stage_readings(new_raw)
-    touched = staged_new.select(
-        F.col("id").alias("bike_point_id"), "common_name", "terminal_name", "lat", "lon",
-        floor_hour(F.col("ingested_at")).alias("hour_timestamp"),
-    ).distinct()
+    touched = touched_hours(new_raw)
     days = [r[0] for r in touched.select(F.to_date("hour_timestamp")).distinct().collect()]
     if not days:
         return []
-    combined = stage_readings(raw.read(spark, without_load=load).where(F.col("ingest_date").isin(days)).unionByName(new_raw))
-    keyed = combined.withColumn("bike_point_id", F.col("id")).withColumn(
-        "hour_timestamp", floor_hour(F.col("ingested_at")))
-    readings = keyed.join(touched, _keys_match(keyed, touched), "left_semi").drop("bike_point_id", "hour_timestamp")
-    recomputed = hourly_rollup(readings)
+    earlier = raw.read(spark, F.col(LOAD_COLUMN) != load).where(F.col("ingest_date").isin(days))
+    merged = recompute_hours(earlier.unionByName(new_raw), touched)
     if path_exists(spark, path):
         stored = spark.read.parquet(path).where(F.col(DAY_COLUMN).isin(days)).select(*FACT_COLUMNS)
-        kept = stored.join(touched, _keys_match(stored, touched), "left_anti")
-        merged = kept.unionByName(recomputed)
-    else:
-        merged = recomputed
+        merged = without_hours(stored, touched).unionByName(merged)
     # Cut the lineage to the stored table before overwriting its partitions.
     frozen = with_day(merged).checkpoint(eager=True)
     raw.write_load(new_raw, load)

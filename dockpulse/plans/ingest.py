@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,20 +38,13 @@ class RawHistory:
         publish_table(readings.withColumn(LOAD_COLUMN, F.lit(load).cast("long")), self.live_path,
                       partition_by=(LOAD_COLUMN, "ingest_date"), dynamic=True)
 
-    def read(self, spark: SparkSession, without_load: int | None = None) -> DataFrame:
-        """All readings, or all but those of one load."""
-        frames = [spark.read.schema(RAW_READINGS).parquet(p).select(*RAW_COLUMNS) for p in self.archive_paths]
+    def read(self, spark: SparkSession, loads: Column | None = None, archived: bool = True) -> DataFrame:
+        """All readings, or those of the loads that meet a condition; with the archive unless told otherwise."""
+        frames = [spark.read.schema(RAW_READINGS).parquet(p).select(*RAW_COLUMNS) for p in self.archive_paths] if archived else []
         if path_exists(spark, self.live_path):
             live = spark.read.schema(T.StructType([*RAW_READINGS, T.StructField(LOAD_COLUMN, T.LongType())])).parquet(self.live_path)
-            if without_load is not None:
-                live = live.where(~F.col(LOAD_COLUMN).eqNullSafe(F.lit(without_load)))
-            frames.append(live.select(*RAW_COLUMNS))
-        if not frames:
-            return spark.createDataFrame([], RAW_READINGS)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+            frames.append((live if loads is None else live.where(loads)).select(*RAW_COLUMNS))
+        return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], RAW_READINGS)
 
 
 @dataclass
@@ -67,6 +61,21 @@ class LoadPaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantined_files"
 
+    @property
+    def staging_checks(self) -> str:
+        return f"{self.root}/staging_checks"
+
+
+def read_ledger(spark: SparkSession, paths: LoadPaths) -> DataFrame:
+    """Every file that a load has taken in or set aside; created empty if missing."""
+    ensure_table(spark.createDataFrame([], LEDGER), paths.ledger, partition_by=(LOAD_COLUMN,))
+    return spark.read.schema(LEDGER).parquet(paths.ledger)
+
+
+def files_to_load(payloads: DataFrame, paths: LoadPaths) -> DataFrame:
+    """Landed files that no load has dealt with yet."""
+    return payloads.join(read_ledger(payloads.sparkSession, paths), "file_name", "left_anti")
+
 
 def load_landed_polls(spark: SparkSession, payloads: DataFrame, history: RawHistory, paths: LoadPaths,
                       at: dt.datetime | None = None) -> DataFrame:
@@ -81,10 +90,8 @@ def load_landed_polls(spark: SparkSession, payloads: DataFrame, history: RawHist
     (both null for an invalid file).
     """
     loaded_at = F.lit(at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-    ensure_table(spark.createDataFrame([], LEDGER), paths.ledger, partition_by=(LOAD_COLUMN,))
-    ledger = spark.read.schema(LEDGER).parquet(paths.ledger)
-    load = ledger.agg(F.coalesce(F.max(LOAD_COLUMN) + 1, F.lit(0))).first()[0]
-    fresh = payloads.join(ledger, "file_name", "left_anti")
+    load, total = read_ledger(spark, paths).agg(F.coalesce(F.max(LOAD_COLUMN) + 1, F.lit(0)), F.max("raw_rows_after")).first()
+    fresh = files_to_load(payloads, paths)
     details = ["file_name", "fetched_at", "landed_at", "content_type", "reason"]
     # Checked once; what follows needs only the verdicts.
     checked = feed.validate_payloads(fresh).select(*details, "valid", "stations").checkpoint()
@@ -93,7 +100,9 @@ def load_landed_polls(spark: SparkSession, payloads: DataFrame, history: RawHist
     invalid = checked.where(~F.col("valid"))
     publish_table(invalid.select(*details, loaded_at.alias("quarantined_at"), F.lit(load).alias(LOAD_COLUMN)),
                   paths.quarantine, partition_by=(LOAD_COLUMN,), dynamic=True)
-    counts = feed.running_totals(checked, F.lit(history.read(spark, without_load=load).count())).unionByName(
+    if total is None:
+        total = history.read(spark, F.col(LOAD_COLUMN) != load).count()
+    counts = feed.running_totals(checked, F.lit(total)).unionByName(
         invalid.select("file_name", "landed_at"), allowMissingColumns=True)
     publish_table(counts.select("*", loaded_at.alias("loaded_at"), F.lit(load).alias(LOAD_COLUMN)),
                   paths.ledger, partition_by=(LOAD_COLUMN,), dynamic=True)

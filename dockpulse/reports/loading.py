@@ -7,12 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.plans import history as hist
+from dockpulse.plans import upkeep
 from dockpulse.plans.ingest import LoadPaths, RawHistory
 from dockpulse.plans.refresh import MartPaths, refresh_marts
 from dockpulse.reports.marts import STAGED_READINGS_SQL, rollup_sql, snapshot_sql
+from dockpulse.reports.readings import DEDUPLICATED_READINGS_SQL, STATION_DIRECTORY_SQL
+from dockpulse.schemas import FACT_KEYS
 from dockpulse.session import prepare_session, shared_work_dir
 from dockpulse.sources import feed
-from dockpulse.sources.tables import scan_readings, scan_table, table_path
+from dockpulse.sources.tables import read_version, scan_readings, scan_table, table_path
 
 # A refresh after the landed polls of the next morning have arrived.
 REFRESH_AS_OF = dt.datetime(2026, 3, 16, 2, 0, 0)
@@ -107,6 +110,24 @@ REFRESH_FACT_SQL = rollup_sql(
 REFRESH_MARTS_SQL = snapshot_sql(REFRESH_FACT_SQL)
 UPSERT_HOURLY_HISTORY_SQL = rollup_sql(_COMBINED_STAGED_SQL)
 
+
+def _changes_sql(name: str, before: str, after: str, key: str) -> str:
+    """Rows inserted and changed between two states of a table with the given key."""
+    new, old = (f"(SELECT {key} FROM ({state}))" for state in (after, before))
+    count = lambda rows: f"(SELECT count(*) FROM ({rows}))"
+    inserted = count(f"{new} EXCEPT {old}")
+    return (f"SELECT '{name}' AS table_name, {count(before)} AS rows_before, {inserted} AS rows_inserted, "
+            f"{count(f'({after}) EXCEPT ({before})')} - {inserted} AS rows_changed, {count(after)} AS rows_after")
+
+
+_COMBINED_RAW = f"FROM (SELECT * FROM dock_readings UNION ALL SELECT * FROM ({INGEST_POLLS_SQL})) AS c"
+MAINTAIN_DERIVED_TABLES_SQL = "\nUNION ALL\n".join(
+    _changes_sql(name, state, state.replace("FROM dock_readings", _COMBINED_RAW), key)
+    for name, state, key in (
+        (upkeep.READINGS, DEDUPLICATED_READINGS_SQL, "*"), (upkeep.DIRECTORY, STATION_DIRECTORY_SQL, "bike_point_id"),
+        (upkeep.HOURS, rollup_sql(STAGED_READINGS_SQL), ", ".join(FACT_KEYS))))
+
+
 def _payloads(spark: SparkSession, tables: str) -> DataFrame:
     prepare_session(spark)
     return scan_table(spark, tables, "feed_payloads")
@@ -140,7 +161,7 @@ def refresh_marts_report(spark: SparkSession, tables: str) -> DataFrame:
     history = RawHistory(live_path=f"{work}/raw_bike_points", archive_paths=[table_path(tables, "dock_readings")])
     marts = MartPaths(work)
     refresh_marts(spark, _payloads(spark, tables), history, LoadPaths(work), marts, REFRESH_AS_OF)
-    return spark.read.parquet(marts.snapshot)
+    return read_version(spark, marts.snapshot)
 
 
 def upsert_hourly_history_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,3 +177,11 @@ def upsert_hourly_history_report(spark: SparkSession, tables: str) -> DataFrame:
     return hist.read_history(spark, path)
 
 
+def maintain_derived_tables_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Build the derived tables of the stored readings, take in the landed polls, and report what changed."""
+    prepare_session(spark)
+    work = shared_work_dir(spark, "upkeep")
+    history = RawHistory(live_path=f"{work}/raw_bike_points", archive_paths=[table_path(tables, "dock_readings")])
+    derived, load = upkeep.DerivedTables(work), LoadPaths(work)
+    upkeep.build_derived(spark, history, load, derived)
+    return upkeep.maintain_derived(spark, _payloads(spark, tables), history, load, derived)

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.plans.ingest import RawHistory
+from dockpulse.plans.ingest import LoadPaths, RawHistory
 from dockpulse.plans.refresh import MartPaths
 from dockpulse.reports.loading import INGEST_POLLS_SQL, REFRESH_AS_OF, REFRESH_MARTS_SQL
 from dockpulse.reports.marts import HOURLY_HISTORY_SQL
 from dockpulse.schemas import FACT_COLUMNS, RAW_COLUMNS
 from dockpulse.session import prepare_session, shared_work_dir
-from dockpulse.sources.tables import table_path
+from dockpulse.sources.tables import read_version, table_path
 from dockpulse.streaming import jobs
 
 
@@ -41,8 +41,8 @@ def stream_refresh_marts_report(spark: SparkSession, tables: str) -> DataFrame:
     history = RawHistory(live_path=f"{work}/raw_live", archive_paths=[table_path(tables, "dock_readings")])
     marts = MartPaths(work)
     payloads = jobs.payload_stream(spark, tables, "feed_payloads.parquet")
-    _await(jobs.stream_refresh(payloads, history, marts, f"{work}/checkpoint", as_of=REFRESH_AS_OF, catch_up=True))
-    return spark.read.parquet(marts.snapshot)
+    _await(jobs.stream_refresh(payloads, history, LoadPaths(work), marts, f"{work}/checkpoint", as_of=REFRESH_AS_OF, catch_up=True))
+    return read_version(spark, marts.snapshot)
 
 
 def stream_hourly_rollup_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -45,14 +45,15 @@ def _enclosed(text: Column) -> Column:
 
     The parser stops after the first value and says nothing of what follows
     it.  Put into a list before a mark, a text gives exactly two elements if
-    it is one whole value.
+    it is one whole value.  The mark is the text's digest, which the text
+    cannot hold itself.
     """
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.sha2(text, 256), F.lit('"]'))), "$", "array<variant>")
 
 
-def _whole_value(enclosed: Column) -> Column:
+def _whole_value(enclosed: Column, text: Column) -> Column:
     """The value of an enclosed text, or null if the text isn't one JSON value."""
-    ends = F.try_variant_get(F.get(enclosed, F.lit(1)), "$", "string") == "end"
+    ends = F.try_variant_get(F.get(enclosed, F.lit(1)), "$", "string") == F.sha2(text, 256)
     return F.when((F.size(enclosed) == 2) & ends, F.get(enclosed, F.lit(0)))
 
 
@@ -73,8 +74,8 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         F.when(~is_lines, _enclosed(F.col("body"))).alias("_enclosed"),
         F.when(is_lines, F.transform(_lines(F.col("body")), _enclosed)).alias("_enclosed_lines"),
     ).select(
-        *payloads.columns, _whole_value(F.col("_enclosed")).alias("_whole"),
-        F.transform("_enclosed_lines", _whole_value).alias("_parsed_lines"),
+        *payloads.columns, _whole_value(F.col("_enclosed"), F.col("body")).alias("_whole"),
+        F.zip_with("_enclosed_lines", _lines(F.col("body")), _whole_value).alias("_parsed_lines"),
     ).withColumn("_elements", F.try_variant_get(F.col("_whole"), "$", "array<variant>"))
     array_ok = F.schema_of_variant("_whole").startswith("ARRAY") & F.forall("_elements", _is_object)
     lines_parse = F.forall("_parsed_lines", lambda value: value.isNotNull())

@@ -49,10 +49,10 @@ def ensure_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("ing
 
 def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                   dynamic: bool = False) -> None:
-    """Replace a table's contents as a whole, so expired rows disappear.
+    """Replace a table's contents, or with ``dynamic`` only the partitions present in ``df``.
 
-    With ``dynamic`` only the partitions present in ``df`` are replaced.
-    The overwrite is not atomic: a reader can see it half done.
+    The overwrite is not atomic: a reader can see it half done.  Tables that
+    are read while they are replaced use :func:`publish_version`.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -62,6 +62,35 @@ def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     writer.parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """Number, folder and completeness of each version of a published table."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith("v=")]
+    return [(int(folder.getName()[2:]), folder.toString(), fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))) for folder in folders]
+
+
+def publish_version(df: DataFrame, path: str) -> None:
+    """Replace a table as a whole, in one step for its readers.
+
+    Each version is a folder of its own.  Readers switch to it when it is
+    complete; a write that fails leaves them the version before.  Of two
+    writers at the same time, one fails.  Earlier versions stay on disk for
+    those still reading them, until someone removes them.
+    """
+    number = max((number for number, _, _ in _versions(df.sparkSession, path)), default=0) + 1
+    df.write.parquet(f"{path}/v={number:012d}")
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a published table, or None before the first."""
+    complete = [(number, folder) for number, folder, done in _versions(spark, path) if done]
+    return spark.read.parquet(max(complete)[1]) if complete else None
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a query as a view that stores no data."""
     df.createOrReplaceTempView(name)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from dockpulse.functions.measures import finished_measures, partial_aggregates, reading_inputs
 from dockpulse.operators.snapshot import TIE_BREAK
 from dockpulse.operators.staging import stage_readings
-from dockpulse.plans.ingest import RawHistory
-from dockpulse.plans.refresh import MartPaths, RefreshResult
+from dockpulse.plans.ingest import LoadPaths, RawHistory
+from dockpulse.plans.refresh import MartPaths, refresh_marts
 from dockpulse.schemas import FACT_KEYS, RAW_READINGS
 from dockpulse.sources import feed
 from dockpulse.sources.tables import path_exists, publish_table
@@ -73,34 +73,20 @@ def stream_ingest(payloads: DataFrame, raw_path: str, quarantine_path: str, chec
     return raw_query, quarantine_query
 
 
-def stream_refresh(payloads: DataFrame, history: RawHistory, marts: MartPaths, checkpoint: str,
+def stream_refresh(payloads: DataFrame, history: RawHistory, load: LoadPaths, marts: MartPaths, checkpoint: str,
                    as_of: dt.datetime | None = None, catch_up: bool = False, results: list | None = None):
-    """Rebuild the fact and the snapshot after each batch of landed files.
+    """Run a whole refresh for each batch of landed files.
 
-    The batch's valid readings are written to the live raw table under a
-    partition keyed by the batch id, replaced whole, so a batch re-run after
-    a crash never doubles rows.  Then the refresh runs with its checks over
-    the whole history; a failed fact check keeps the previous snapshot.
+    The loader's ledger names the files it has dealt with, so a batch that is
+    run again after a crash neither doubles nor loses a reading.  Invalid
+    files are set aside, and a failed fact check keeps the previous snapshot.
     """
-    from dockpulse.operators import quality
-    from dockpulse.operators.rollup import hourly_fact, order_newest_first
-    from dockpulse.operators.snapshot import latest_snapshot
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        history.write_load(feed.readings_of(feed.parse_payloads(batch)), batch_id)
         when = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        raw = history.read(spark)
-        publish_table(order_newest_first(hourly_fact(raw, when)), marts.fact)
-        fact = spark.read.parquet(marts.fact)
-        fact_report = [r.asDict() for r in quality.quality_report(fact, quality.FACT_CHECKS).collect()]
-        quality.gate(fact_report, "fact")
-        publish_table(latest_snapshot(fact), marts.snapshot)
-        snap_report = [r.asDict() for r in quality.quality_report(spark.read.parquet(marts.snapshot),
-                                                                   quality.SNAPSHOT_CHECKS).collect()]
-        quality.gate(snap_report, "snapshot")
+        result = refresh_marts(batch.sparkSession, batch, history, load, marts, when)
         if results is not None:
-            results.append(RefreshResult(None, [], fact_report, snap_report))
+            results.append(result)
 
     return _trigger(payloads.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint), catch_up).start()
 

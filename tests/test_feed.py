@@ -20,6 +20,7 @@ FILES = [
     (ARRAY, f"[{ONE}],[{TWO}]", "unparseable", None),
     (ARRAY, f"[{ONE}] and more", "unparseable", None),
     (ARRAY, f"[{ONE}", "unparseable", None),
+    (ARRAY, f'[{ONE}],"end"] junk', "unparseable", None),
     (ARRAY, "", "unparseable", None),
     (ARRAY, ONE, "bad_shape", None),
     (ARRAY, "[1]", "bad_shape", None),
