@@ -20,11 +20,12 @@ partitions by station and the hot station is reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.measures import HIGH_RATIO, MEDIUM_RATIO
-from dockpulse.functions.timefns import hours_between
+from dockpulse.functions.timefns import hours_between, micros
+from dockpulse.operators.snapshot import one_row_per_hour
 
 DEFAULT_HORIZON_HOURS = 6
 DEFAULT_DAMPING = 0.8
@@ -70,6 +71,12 @@ def station_models(history: DataFrame) -> DataFrame:
     )
 
 
+def damped_bikes(profile: F.Column, deviation: F.Column, docks: F.Column, steps: F.Column, damping: float) -> F.Column:
+    """The forecast some hours ahead: profile plus damped deviation, between 0 and the docks, if known."""
+    bikes = F.greatest(profile + deviation * F.pow(F.lit(float(damping)), steps), F.lit(0.0))
+    return F.when(docks.isNull(), bikes).otherwise(F.least(bikes, F.greatest(docks, F.lit(0.0))))
+
+
 def forecast_availability(history: DataFrame, origin: F.Column | None = None,
                           horizon_hours: int = DEFAULT_HORIZON_HOURS,
                           damping: float = DEFAULT_DAMPING,
@@ -96,10 +103,8 @@ def forecast_availability(history: DataFrame, origin: F.Column | None = None,
     last_profile = F.col("profile")[F.hour("last_hour")]
     profile_bikes = F.coalesce(F.col("profile")[F.hour("forecast_hour")], last_profile)
     steps_ahead = hours_between(F.col("forecast_hour"), F.col("last_hour"))
-    raw = profile_bikes + (F.col("last_bikes") - last_profile) * F.pow(F.lit(float(damping)), steps_ahead)
     docks = F.col("last_docks")
-    floor0 = F.greatest(raw, F.lit(0.0))
-    bikes = F.when(docks.isNull(), floor0).otherwise(F.least(floor0, F.greatest(docks, F.lit(0.0))))
+    bikes = damped_bikes(profile_bikes, F.col("last_bikes") - last_profile, docks, steps_ahead, damping)
     out = targets.withColumn("forecast_bikes", F.round(bikes, 1)).withColumn("profile_bikes", F.round(profile_bikes, 1))
     ratio = F.try_divide(F.col("forecast_bikes"), docks)
     status = (
@@ -117,6 +122,35 @@ def forecast_availability(history: DataFrame, origin: F.Column | None = None,
     )
 
 
+def forecast_backtest(history: DataFrame, horizon_hours: int = DEFAULT_HORIZON_HOURS, damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """How far forecasts made in every past hour were off, per station and hours ahead.
+
+    ``naive_error`` is the error of assuming that nothing changes.  A forecast
+    uses only hours up to its origin.  Within a day ahead, the target's profile
+    is then the mean of all earlier hours at the same hour of day, whatever
+    the origin: one running total per hour of day serves all forecasts.
+    """
+    if not 1 <= horizon_hours < 24:
+        raise ValueError("forecasts can be scored from 1 to 23 hours ahead")
+    rows = one_row_per_hour(history).where(F.col("avg_bikes_available").isNotNull()).select(
+        "bike_point_id", "hour_timestamp", F.col("avg_bikes_available").alias("bikes"), F.col("avg_total_docks").alias("docks"))
+    same_hour = Window.partitionBy("bike_point_id", F.hour("hour_timestamp")).orderBy("hour_timestamp")
+    known = rows.select(
+        "*", F.avg("bikes").over(same_hour.rowsBetween(Window.unboundedPreceding, -1)).alias("profile"),
+        (F.col("bikes") - F.avg("bikes").over(same_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("deviation"),
+        F.floor(micros(F.col("hour_timestamp")) / 3_600_000_000).alias("hour"))
+    # Every hour is a target of the origins in the hours before it.
+    origins = F.collect_list(F.struct("hour", "bikes", "docks", "deviation")).over(
+        Window.partitionBy("bike_point_id").orderBy("hour").rangeBetween(-horizon_hours, -1))
+    pairs = known.withColumn("origins", origins).select("bike_point_id", "hour", "bikes", "profile", F.explode("origins").alias("origin"))
+    ahead = F.col("hour") - F.col("origin.hour")
+    # A station's first day has no earlier hour at the target's hour of day; the origin's own profile stands in.
+    profile = F.coalesce("profile", F.col("origin.bikes") - F.col("origin.deviation"))
+    forecast = damped_bikes(profile, F.col("origin.deviation"), F.col("origin.docks"), ahead, damping)
+    return pairs.groupBy("bike_point_id", ahead.cast("int").alias("hours_ahead")).agg(
+        F.count("*").alias("pairs"), F.avg(F.abs(F.col("bikes") - F.col("origin.bikes"))).alias("naive_error"), F.avg(F.abs(F.col("bikes") - forecast)).alias("forecast_error"))
+
+
 def rebalancing_candidates(forecast: DataFrame, snapshot: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Stations forecast to turn Empty or Full, each with the nearest station
     that can help: for a station running out of bikes, the nearest station

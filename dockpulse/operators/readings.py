@@ -176,3 +176,18 @@ def station_poll_coverage(raw: DataFrame) -> DataFrame:
         expected.alias("slots_expected"), "slots_seen",
         (expected - F.col("slots_seen")).alias("slots_missed"),
     )
+
+
+def ebike_share_trend(raw: DataFrame) -> DataFrame:
+    """Per station and day: mean bikes and e-bikes, and the e-bikes' share of all available bikes.
+
+    Only readings that report both counts are used; repeated ones count each
+    time.  The share is null when there were no bikes.
+    """
+    counts = with_property(raw.select("id", "ingest_date", "additionalProperties"), ("NbBikes", "_b"), ("NbEBikes", "_e"))
+    bikes, ebikes = whole_number(F.col("_b"), "NbBikes"), whole_number(F.col("_e"), "NbEBikes")
+    usable = counts.select("id", "ingest_date", bikes.alias("b"), ebikes.alias("e")).select(
+        "id", "ingest_date", F.when(F.col("e").isNotNull(), F.col("b")).alias("b"), F.when(F.col("b").isNotNull(), F.col("e")).alias("e"))
+    return usable.groupBy(F.col("id").alias("bike_point_id"), F.col("ingest_date").alias("day")).agg(
+        F.count("b").alias("readings"), F.avg("b").alias("mean_bikes"), F.avg("e").alias("mean_ebikes"),
+        F.try_divide(F.sum("e").cast("double"), F.sum("b").cast("double")).alias("ebike_share"))

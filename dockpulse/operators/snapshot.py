@@ -22,3 +22,9 @@ def latest_snapshot(fact: DataFrame, *by: str) -> DataFrame:
     """
     w = Window.partitionBy(*by, "bike_point_id").orderBy(*newest_first_order())
     return fact.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def one_row_per_hour(history: DataFrame) -> DataFrame:
+    """One row per station and hour, ties broken as in the snapshot."""
+    w = Window.partitionBy("bike_point_id", "hour_timestamp").orderBy(*(F.col(c).asc_nulls_last() for c in TIE_BREAK))
+    return history.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions.timefns import floor_hour
+from dockpulse.operators import alternatives as al
 from dockpulse.operators import availability as av
 from dockpulse.operators import forecast as fc
 from dockpulse.operators import rollup
+from dockpulse.operators import usage as us
 from dockpulse.operators.snapshot import latest_snapshot
 from dockpulse.reports.marts import (
     STAGED_READINGS_SQL,
@@ -348,6 +350,71 @@ def approx_station_count_by_day_report(spark: SparkSession, tables: str) -> Data
     return approx_station_count_by_day(scan_readings(spark, tables))
 
 
+_ONE_PER_HOUR_SQL = f"""
+SELECT * FROM ({HOURLY_HISTORY_SQL}) AS hist
+QUALIFY row_number() OVER (PARTITION BY bike_point_id, hour_timestamp
+  ORDER BY common_name NULLS LAST, terminal_name NULLS LAST, lat NULLS LAST, lon NULLS LAST) = 1
+"""
+
+# Every pair of stations in an hour is measured.
+NEAREST_ALTERNATIVES_SQL = f"""
+WITH h AS ({_ONE_PER_HOUR_SQL}),
+asking AS (SELECT * FROM h WHERE availability_status IN ('Empty', 'Full')),
+pairs AS (
+  SELECT a.bike_point_id, a.hour_timestamp, o.bike_point_id AS other,
+    2 * 6371000.0 * asin(sqrt(least(1.0, sin(radians(o.lat - a.lat) / 2) ** 2
+      + cos(radians(a.lat)) * cos(radians(o.lat)) * sin(radians(o.lon - a.lon) / 2) ** 2))) AS meters
+  FROM asking AS a JOIN h AS o ON o.hour_timestamp = a.hour_timestamp AND o.bike_point_id <> a.bike_point_id
+    AND CASE a.availability_status WHEN 'Empty' THEN o.avg_bikes_available > 0 ELSE o.avg_empty_docks > 0 END
+  WHERE a.lat IS NOT NULL AND a.lon IS NOT NULL AND o.lat IS NOT NULL AND o.lon IS NOT NULL
+),
+nearest AS (
+  SELECT bike_point_id, hour_timestamp, min(other) AS alternative_id, min(meters) AS distance_m
+  FROM (SELECT *, min(meters) OVER (PARTITION BY bike_point_id, hour_timestamp) AS least_meters FROM pairs)
+  WHERE meters <= least_meters + 1e-6 GROUP BY 1, 2
+)
+SELECT bike_point_id, hour_timestamp, availability_status, alternative_id, distance_m
+FROM asking LEFT JOIN nearest USING (bike_point_id, hour_timestamp)
+"""
+
+# Each forecast is worked out from the hours up to its origin.
+FORECAST_BACKTEST_SQL = f"""
+WITH h AS MATERIALIZED (
+  SELECT bike_point_id, hour_timestamp AS at, avg_bikes_available AS bikes, avg_total_docks AS docks
+  FROM ({_ONE_PER_HOUR_SQL}) WHERE avg_bikes_available IS NOT NULL
+),
+means AS (
+  SELECT o.bike_point_id, o.at, hour(x.at) AS of_day, avg(x.bikes) AS profile
+  FROM h AS o JOIN h AS x ON x.bike_point_id = o.bike_point_id AND x.at <= o.at GROUP BY ALL
+),
+pairs AS (
+  SELECT o.*, t.bikes AS actual, date_diff('hour', o.at, t.at) AS hours_ahead, own.profile AS own_profile, coalesce(m.profile, own.profile) AS profile
+  FROM h AS o JOIN h AS t ON t.bike_point_id = o.bike_point_id AND t.at > o.at AND t.at <= o.at + INTERVAL {fc.DEFAULT_HORIZON_HOURS} HOURS
+  JOIN means AS own ON own.bike_point_id = o.bike_point_id AND own.at = o.at AND own.of_day = hour(o.at)
+  LEFT JOIN means AS m ON m.bike_point_id = o.bike_point_id AND m.at = o.at AND m.of_day = hour(t.at)
+),
+forecasts AS (SELECT *, greatest(profile + (bikes - own_profile) * {fc.DEFAULT_DAMPING} ** hours_ahead, 0) AS forecast FROM pairs)
+SELECT bike_point_id, hours_ahead::INTEGER AS hours_ahead, count(*) AS pairs, avg(abs(actual - bikes)) AS naive_error,
+  avg(abs(actual - CASE WHEN docks IS NULL THEN forecast ELSE least(forecast, greatest(docks, 0)) END)) AS forecast_error
+FROM forecasts GROUP BY 1, 2
+"""
+
+
+def nearest_alternatives_report(spark: SparkSession, tables: str) -> DataFrame:
+    """For every hour a station stood Empty or Full, the nearest that could serve its riders."""
+    return al.nearest_alternatives(history_for(spark, tables))
+
+
+def forecast_backtest_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Errors of the forecast on the whole history, per station and hours ahead."""
+    return fc.forecast_backtest(history_for(spark, tables))
+
+
+def station_usage_groups_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Stations grouped by their typical day."""
+    return us.usage_groups(av.hour_of_day_profile(history_for(spark, tables)))
+
+
 def availability_forecast_report(spark: SparkSession, tables: str) -> DataFrame:
     """Bikes and availability per station for the six hours after the
     newest hour of the history, from its hour-of-day profile and its last

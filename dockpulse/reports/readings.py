@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import proximity as px
 from dockpulse.operators import readings as rd
+from dockpulse.operators import series
 from dockpulse.operators import stations as st
 from dockpulse.session import prepare_session
 from dockpulse.sources.tables import scan_readings
@@ -65,6 +66,49 @@ SELECT id, ingested_at,
 FROM dock_readings
 """
 
+_SERIES_SQL = f"""
+SELECT id, ingest_date, ingested_at, {_prop('TerminalName')}.value AS terminal_name, CAST({_prop('NbBikes')}.value AS INTEGER) AS bikes,
+  CAST({_prop('NbEBikes')}.value AS INTEGER) AS ebikes, CAST({_prop('NbEmptyDocks')}.value AS INTEGER) AS free_docks,
+  CAST({_prop('NbDocks')}.value AS INTEGER) AS docks
+FROM dock_readings
+"""
+
+DOCK_OUTAGE_PERIODS_SQL = f"""
+WITH c AS ({_SERIES_SQL}),
+u AS (
+  SELECT id, terminal_name, docks AS usual FROM c WHERE docks IS NOT NULL GROUP BY id, terminal_name, docks
+  QUALIFY row_number() OVER (PARTITION BY id, terminal_name ORDER BY count(DISTINCT ingested_at) DESC, docks DESC) = 1
+),
+t AS (
+  SELECT id, terminal_name, ingested_at, max(bikes + free_docks) AS reported FROM c WHERE bikes + free_docks IS NOT NULL GROUP BY ALL
+),
+o AS (
+  SELECT t.*, usual - reported AS missing, lead(ingested_at) OVER w AS next_at,
+    row_number() OVER w - row_number() OVER (PARTITION BY t.id, t.terminal_name, reported < usual ORDER BY ingested_at) AS run
+  FROM t JOIN u ON t.id = u.id AND t.terminal_name IS NOT DISTINCT FROM u.terminal_name
+  WINDOW w AS (PARTITION BY t.id, t.terminal_name ORDER BY ingested_at)
+)
+SELECT id AS bike_point_id, terminal_name, min(ingested_at) AS started_at, CASE WHEN count(next_at) = count(*) THEN max(next_at) END AS ended_at,
+  max(missing) AS docks_missing
+FROM o WHERE missing > 0 GROUP BY id, terminal_name, run
+"""
+
+BIKE_TURNOVER_SQL = f"""
+WITH c AS (SELECT id, terminal_name, ingested_at, max(bikes) AS bikes FROM ({_SERIES_SQL}) WHERE bikes IS NOT NULL GROUP BY ALL),
+d AS (SELECT *, bikes - lag(bikes) OVER (PARTITION BY id, terminal_name ORDER BY ingested_at) AS change FROM c)
+SELECT id AS bike_point_id, date_trunc('hour', ingested_at) AS hour_timestamp, count(*) AS comparisons,
+  coalesce(sum(change) FILTER (WHERE change > 0), 0) AS bikes_in, coalesce(-sum(change) FILTER (WHERE change < 0), 0) AS bikes_out,
+  max(abs(change)) AS largest_change
+FROM d WHERE change IS NOT NULL GROUP BY 1, 2
+"""
+
+EBIKE_SHARE_TREND_SQL = f"""
+SELECT id AS bike_point_id, ingest_date AS day, count(*) FILTER (WHERE usable) AS readings, avg(bikes) FILTER (WHERE usable) AS mean_bikes,
+  avg(ebikes) FILTER (WHERE usable) AS mean_ebikes,
+  sum(ebikes) FILTER (WHERE usable) / nullif(sum(bikes) FILTER (WHERE usable), 0) AS ebike_share
+FROM (SELECT *, bikes IS NOT NULL AND ebikes IS NOT NULL AS usable FROM ({_SERIES_SQL})) AS c GROUP BY 1, 2
+"""
+
 DOCK_COUNT_ANOMALIES_SQL = f"""
 WITH c AS ({_COUNTS_SQL}),
 k AS (
@@ -233,3 +277,18 @@ def station_proximity_groups_report(spark: SparkSession, tables: str) -> DataFra
     latest position of each station in the directory."""
     directory = st.station_directory(_raw(spark, tables))
     return px.proximity_groups(directory, px.DEFAULT_RADIUS_M)
+
+
+def dock_outage_periods_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Spans in which terminals had docks out of service."""
+    return series.dock_outage_periods(_raw(spark, tables))
+
+
+def bike_turnover_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Bikes brought and taken per station and hour, from successive counts."""
+    return series.bike_turnover(_raw(spark, tables))
+
+
+def ebike_share_trend_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of e-bikes among available bikes per station and day."""
+    return rd.ebike_share_trend(_raw(spark, tables))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.measures import finished_measures, partial_aggregates, reading_inputs
-from dockpulse.operators.snapshot import TIE_BREAK
+from dockpulse.operators.snapshot import one_row_per_hour
 from dockpulse.operators.staging import stage_readings
 from dockpulse.plans.ingest import LoadPaths, RawHistory
 from dockpulse.plans.refresh import MartPaths, refresh_marts
@@ -209,10 +209,7 @@ def status_changes(hourly: DataFrame) -> DataFrame:
     The per-hour status is the first row by the snapshot tie-break; changes
     compare with the station's previous hour that has a row.
     """
-    w = Window.partitionBy("bike_point_id", "hour_timestamp").orderBy(*(F.col(c).asc_nulls_last() for c in TIE_BREAK))
-    chosen = hourly.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
-        "bike_point_id", "hour_timestamp", "availability_status"
-    )
+    chosen = one_row_per_hour(hourly).select("bike_point_id", "hour_timestamp", "availability_status")
     wp = Window.partitionBy("bike_point_id").orderBy("hour_timestamp")
     with_prev = chosen.withColumn("previous_status", F.lag("availability_status").over(wp)).withColumn(
         "_first", F.row_number().over(wp) == 1
