@@ -77,6 +77,15 @@ def files_to_load(payloads: DataFrame, paths: LoadPaths) -> DataFrame:
     return payloads.join(read_ledger(payloads.sparkSession, paths), "file_name", "left_anti")
 
 
+FILE_DETAILS = ("file_name", "fetched_at", "landed_at", "content_type", "reason")
+
+
+def set_aside(checked: DataFrame, paths: LoadPaths, load: int, at: Column) -> None:
+    """Keep the names of a load's invalid files, with the reason; a repeated load replaces its own."""
+    publish_table(checked.where(~F.col("valid")).select(*FILE_DETAILS, at.alias("quarantined_at"), F.lit(load).cast("long").alias(LOAD_COLUMN)),
+                  paths.quarantine, partition_by=(LOAD_COLUMN,), dynamic=True)
+
+
 def load_landed_polls(spark: SparkSession, payloads: DataFrame, history: RawHistory, paths: LoadPaths,
                       at: dt.datetime | None = None) -> DataFrame:
     """Add valid files to the raw history, and set invalid ones aside, each file once.
@@ -92,18 +101,15 @@ def load_landed_polls(spark: SparkSession, payloads: DataFrame, history: RawHist
     loaded_at = F.lit(at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
     load, total = read_ledger(spark, paths).agg(F.coalesce(F.max(LOAD_COLUMN) + 1, F.lit(0)), F.max("raw_rows_after")).first()
     fresh = files_to_load(payloads, paths)
-    details = ["file_name", "fetched_at", "landed_at", "content_type", "reason"]
     # Checked once; what follows needs only the verdicts.
-    checked = feed.validate_payloads(fresh).select(*details, "valid", "stations").checkpoint()
+    checked = feed.validate_payloads(fresh).select(*FILE_DETAILS, "valid", "stations").checkpoint()
 
     history.write_load(feed.readings_of(feed.parse_payloads(fresh)), load)
-    invalid = checked.where(~F.col("valid"))
-    publish_table(invalid.select(*details, loaded_at.alias("quarantined_at"), F.lit(load).alias(LOAD_COLUMN)),
-                  paths.quarantine, partition_by=(LOAD_COLUMN,), dynamic=True)
+    set_aside(checked, paths, load, loaded_at)
     if total is None:
         total = history.read(spark, F.col(LOAD_COLUMN) != load).count()
     counts = feed.running_totals(checked, F.lit(total)).unionByName(
-        invalid.select("file_name", "landed_at"), allowMissingColumns=True)
+        checked.where(~F.col("valid")).select("file_name", "landed_at"), allowMissingColumns=True)
     publish_table(counts.select("*", loaded_at.alias("loaded_at"), F.lit(load).alias(LOAD_COLUMN)),
                   paths.ledger, partition_by=(LOAD_COLUMN,), dynamic=True)
     return spark.read.schema(LEDGER).parquet(paths.ledger).where(F.col(LOAD_COLUMN) == load)

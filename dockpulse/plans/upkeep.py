@@ -32,6 +32,12 @@ CHANGES = "table_name string, rows_before long, rows_inserted long, rows_changed
 _DAY = "part_day"
 
 
+def update_directory(new: DataFrame, path: str) -> None:
+    """Merge new readings into a stored station directory; the first ones create it."""
+    stored = read_version(new.sparkSession, path)
+    publish_version(station_directory(new) if stored is None else merge_directory(stored, new), path)
+
+
 @dataclass
 class DerivedTables:
     """The derived tables under a folder, as of the newest release."""

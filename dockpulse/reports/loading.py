@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockpulse.plans import history as hist
 from dockpulse.plans import upkeep
-from dockpulse.plans.ingest import LoadPaths, RawHistory
+from dockpulse.plans.ingest import LoadPaths, RawHistory, load_landed_polls, set_aside
 from dockpulse.plans.refresh import MartPaths, refresh_marts
 from dockpulse.reports.marts import STAGED_READINGS_SQL, rollup_sql, snapshot_sql
 from dockpulse.reports.readings import DEDUPLICATED_READINGS_SQL, STATION_DIRECTORY_SQL
@@ -134,13 +135,18 @@ def _payloads(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def payload_validation_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Validity, shape, stations, delay and repeats of each landed file."""
-    return feed.payload_validation(_payloads(spark, tables))
+    """Validity, shape, stations, delay and repeats of each landed file; invalid ones are set aside."""
+    payloads = _payloads(spark, tables)
+    set_aside(feed.validate_payloads(payloads), LoadPaths(shared_work_dir(spark, "validation")), 0, F.localtimestamp())
+    return feed.payload_validation(payloads)
 
 
 def ingest_polls_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Readings the landed files add to the raw history."""
-    return feed.readings_of(feed.parse_payloads(_payloads(spark, tables)))
+    """Load the landed files into a new raw history and return its readings."""
+    work = shared_work_dir(spark, "ingest")
+    history = RawHistory(f"{work}/raw_bike_points")
+    load_landed_polls(spark, _payloads(spark, tables), history, LoadPaths(work))
+    return history.read(spark)
 
 
 def load_counts_report(spark: SparkSession, tables: str) -> DataFrame:

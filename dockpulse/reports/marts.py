@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import rollup, snapshot, staging
+from dockpulse.plans.history import backfill_history, read_history
 from dockpulse.reports import REPORT_AS_OF, REPORT_AS_OF_SQL
 from dockpulse.schemas import PROPERTY_COLUMNS
-from dockpulse.session import prepare_session
-from dockpulse.sources.tables import scan_readings
+from dockpulse.session import prepare_session, shared_work_dir
+from dockpulse.sources.tables import publish_version, read_version, scan_readings
 
 # Staging over the raw table, in DuckDB SQL (without the audit column): a
 # property's value stands where its key is first found among the row's keys.
@@ -45,9 +46,8 @@ def rollup_sql(staged: str, where: str = "TRUE", by: str = "") -> str:
 SELECT {by} bike_point_id, common_name, terminal_name, lat, lon, hour_timestamp, {rounded},
   if(nb_docks > 0, round(bike_share * 100, 1), 0.0) AS avg_availability_pct,
   if(nb_docks > 0, round(free_share * 100, 1), 0.0) AS avg_utilisation_pct,
-  CASE WHEN nb_bikes = 0 THEN 'Empty' WHEN nb_empty_docks = 0 THEN 'Full'
-       ELSE ['Low', 'Medium', 'High'][1 + coalesce((bike_share > 0.3)::INTEGER + (bike_share > 0.7)::INTEGER, 0)]
-  END AS availability_status,
+  CASE WHEN nb_bikes = 0 THEN 'Empty' WHEN nb_empty_docks = 0 THEN 'Full' WHEN bike_share > 0.7 THEN 'High'
+       WHEN bike_share > 0.3 THEN 'Medium' ELSE 'Low' END AS availability_status,
   is_installed, is_locked, is_temporary, install_timestamp
 FROM (
   SELECT *, nb_bikes / nullif(nb_docks, 0) AS bike_share, nb_empty_docks / nullif(nb_docks, 0) AS free_share
@@ -110,18 +110,25 @@ def stage_readings_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hourly_fact_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Hourly fact of the last 24 hours before the report time."""
-    return fact_for(spark, tables)
+    """Publish the hourly fact of the last 24 hours before the report time, and return it."""
+    path = f"{shared_work_dir(spark, 'fact')}/fct_bike_points"
+    publish_version(rollup.order_newest_first(fact_for(spark, tables)), path)
+    return read_version(spark, path)
 
 
 def availability_snapshot_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Current availability of each station at the report time."""
-    return snapshot_for(spark, tables)
+    """Publish the current availability of each station at the report time, and return it."""
+    path = f"{shared_work_dir(spark, 'snapshot')}/bike_point_availability_snapshot"
+    publish_version(snapshot_for(spark, tables), path)
+    return read_version(spark, path)
 
 
 def hourly_history_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Hourly rollup over every stored reading, no cutoff."""
-    return history_for(spark, tables)
+    """Store the hourly rollup of every reading by day, without a cutoff, and return it."""
+    prepare_session(spark)
+    path = f"{shared_work_dir(spark, 'history')}/hourly_history"
+    backfill_history(scan_readings(spark, tables), path)
+    return read_history(spark, path)
 
 
 def hourly_fact_deduplicated_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,8 +8,10 @@ from dockpulse.operators import proximity as px
 from dockpulse.operators import readings as rd
 from dockpulse.operators import series
 from dockpulse.operators import stations as st
-from dockpulse.session import prepare_session
-from dockpulse.sources.tables import scan_readings
+from dockpulse.plans.upkeep import update_directory
+from dockpulse.schemas import RAW_COLUMNS, RAW_READINGS
+from dockpulse.session import prepare_session, shared_work_dir
+from dockpulse.sources.tables import publish_table, read_version, scan_readings
 
 STALE_MINUTES = 60
 
@@ -213,8 +215,10 @@ FROM v
 
 
 def deduplicated_readings_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw history with replayed and doubled entries removed."""
-    return rd.deduplicate_readings(_raw(spark, tables))
+    """Store one copy of each distinct reading by day, and return them."""
+    path = f"{shared_work_dir(spark, 'distinct')}/deduplicated_readings"
+    publish_table(rd.deduplicate_readings(_raw(spark, tables)), path, partition_by=("ingest_date",))
+    return spark.read.schema(RAW_READINGS).parquet(path).select(*RAW_COLUMNS)
 
 
 def duplicate_readings_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -263,8 +267,10 @@ def station_renames_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def station_directory_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Current station directory from the raw history."""
-    return st.station_directory(_raw(spark, tables))
+    """Merge the raw history into a station directory, and return it."""
+    path = f"{shared_work_dir(spark, 'directory')}/station_directory"
+    update_directory(_raw(spark, tables), path)
+    return read_version(spark, path)
 
 
 def station_attribute_versions_report(spark: SparkSession, tables: str) -> DataFrame:

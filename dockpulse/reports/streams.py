@@ -69,10 +69,7 @@ def stream_status_changes_report(spark: SparkSession, tables: str) -> DataFrame:
     work = shared_work_dir(spark, "stream-alerts")
     readings = jobs.reading_stream(spark, tables, "dock_readings.parquet")
     _await(jobs.stream_status_changes(readings, f"{work}/hourly", f"{work}/alerts", f"{work}/checkpoint", catch_up=True))
-    return jobs.read_versioned(
-        spark, f"{work}/alerts",
-        "bike_point_id string, hour_timestamp timestamp_ntz, previous_status string, availability_status string",
-    )
+    return jobs.read_status_changes(spark, f"{work}/alerts")
 
 
 STREAM_INGEST_POLLS_SQL = INGEST_POLLS_SQL

@@ -116,28 +116,6 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys):
     return cond
 
 
-def latest_version(spark: SparkSession, table_root: str, below: int | None = None) -> str | None:
-    """Path of the highest committed version folder of a versioned table."""
-    if not path_exists(spark, table_root):
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        number = int(name[2:])
-        if below is not None and number >= below:
-            continue
-        if best is None or number > best[0]:
-            best = (number, status.getPath().toString())
-    return None if best is None else best[1]
-
-
 def upsert_by_day(batch: DataFrame, table_path: str, keys=FACT_KEYS) -> None:
     """Merge changed hourly rows into a table partitioned by day.
 
@@ -171,15 +149,6 @@ def stream_hourly_rollup(readings: DataFrame, table_path: str, checkpoint: str,
     return _trigger(query.option("checkpointLocation", checkpoint), catch_up).start()
 
 
-def read_versioned(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame:
-    path = latest_version(spark, table_root)
-    if path is None:
-        if schema is None:
-            raise FileNotFoundError(table_root)
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
-
-
 def stream_load_counts(readings: DataFrame, table_root: str, checkpoint: str, catch_up: bool = False):
     """Readings per poll time, kept as per-batch counts summed on read.
 
@@ -219,27 +188,56 @@ def status_changes(hourly: DataFrame) -> DataFrame:
     )
 
 
+EDGES = ("bike_point_id", "hour_timestamp", "availability_status")
+
+
+def _changes_of_batch(spark: SparkSession, batch: DataFrame, rollup_path: str, edges_path: str) -> DataFrame:
+    """What a batch's hours make of the change log: changes, and earlier ones that no longer hold.
+
+    Only the days of the batch are read whole.  Of other days the first and
+    the last hour of each station are enough to find an hour's neighbours.
+    """
+    touched = batch.select("bike_point_id", "hour_timestamp").distinct().withColumn("touched", F.lit(True)).checkpoint()
+    days = [row[0] for row in touched.select(F.to_date("hour_timestamp")).distinct().collect()]
+    of_days = F.col("hour_date").isin(days)
+    hours = one_row_per_hour(spark.read.parquet(rollup_path).where(of_days)).select(*EDGES, "hour_date")
+    first_last = [F.min_by(F.struct(*EDGES), "hour_timestamp"), F.max_by(F.struct(*EDGES), "hour_timestamp")]
+    edges = hours.groupBy("bike_point_id", "hour_date").agg(F.array_distinct(F.array(*first_last)).alias("edges"))
+    publish_table(edges.select(F.explode("edges").alias("edge"), "hour_date").select("edge.*", "hour_date"), edges_path, partition_by=("hour_date",), dynamic=True)
+    known = hours.unionByName(spark.read.parquet(edges_path).where(~of_days)).drop("hour_date")
+    stations = known.join(touched.select("bike_point_id").distinct(), "bike_point_id", "left_semi")
+    in_time = Window.partitionBy("bike_point_id").orderBy("hour_timestamp")
+    compared = stations.join(touched, ["bike_point_id", "hour_timestamp"], "left").select(
+        *EDGES, F.lag("availability_status").over(in_time).alias("previous_status"), (F.row_number().over(in_time) == 1).alias("first"),
+        (F.col("touched").isNotNull() | F.lag("touched").over(in_time).isNotNull()).alias("affected"))
+    changed = F.col("first") | ~F.col("previous_status").eqNullSafe(F.col("availability_status"))
+    return compared.where("affected").select("bike_point_id", "hour_timestamp", "previous_status", "availability_status", changed.alias("changed"))
+
+
 def stream_status_changes(readings: DataFrame, rollup_root: str, alerts_root: str, checkpoint: str,
                           catch_up: bool = False, lateness: str = LATENESS):
-    """Alert on each change of a station's hourly status as readings arrive.
+    """Append each change of a station's hourly status to a log as readings arrive.
 
-    After each batch the rollup table is merged, and the change rows of the
-    stations that batch touched are recomputed from their hourly rows and
-    merged into the alert table.
+    A batch merges its hours into the rollup table and appends only what they
+    change.  Later readings of an hour can withdraw a change; the newest row
+    of an hour holds.  A batch that runs again replaces its own rows.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         upsert_by_day(batch, rollup_root)
-        rollup = spark.read.parquet(rollup_root)
-        touched = batch.select("bike_point_id").distinct()
-        fresh = status_changes(rollup.join(touched, "bike_point_id", "left_semi"))
-        previous = latest_version(spark, alerts_root, below=batch_id)
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(touched, "bike_point_id", "left_anti")
-            fresh = kept.unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(f"{alerts_root}/v={batch_id:012d}")
+        if not batch.isEmpty():
+            changes = _changes_of_batch(batch.sparkSession, batch, rollup_root, f"{alerts_root}/edges")
+            publish_table(changes.withColumn("load_batch", F.lit(batch_id).cast("long")), f"{alerts_root}/log", partition_by=("load_batch",), dynamic=True)
 
     query = rollup_stream(readings, lateness).writeStream.outputMode("update").foreachBatch(merge)
     return _trigger(query.option("checkpointLocation", checkpoint), catch_up).start()
 
+
+def read_status_changes(spark: SparkSession, alerts_root: str) -> DataFrame:
+    """The changes that hold: of each station's hour the newest row in the log, unless it withdraws the change."""
+    columns = "bike_point_id string, hour_timestamp timestamp_ntz, previous_status string, availability_status string"
+    if not path_exists(spark, f"{alerts_root}/log"):
+        return spark.createDataFrame([], columns)
+    log = spark.read.schema(f"{columns}, changed boolean, load_batch long").parquet(f"{alerts_root}/log")
+    newest = log.groupBy("bike_point_id", "hour_timestamp").agg(F.max_by(F.struct("previous_status", "availability_status", "changed"), "load_batch").alias("row"))
+    return newest.where("row.changed").select("bike_point_id", "hour_timestamp", "row.previous_status", "row.availability_status")
