@@ -231,8 +231,8 @@ def map_markers(snapshot: DataFrame) -> DataFrame:
 
 
 def map_tiles(snapshot: DataFrame, size: float = 0.01) -> DataFrame:
-    """Snapshot stations aggregated into square tiles of ``size`` degrees."""
-    tiled = snapshot.select(
+    """Snapshot stations with a position, aggregated into square tiles of ``size`` degrees."""
+    tiled = snapshot.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         F.floor(F.col("lon") / F.lit(float(size))).cast("long").alias("tile_x"),
         F.floor(F.col("lat") / F.lit(float(size))).cast("long").alias("tile_y"),
         "avg_bikes_available", "avg_total_docks", "avg_availability_pct",

@@ -65,6 +65,11 @@ def hourly_rollup(staged: DataFrame) -> DataFrame:
     return finish(reading_partials(staged)).select(*FACT_COLUMNS)
 
 
+def require_whole_counts(raw: DataFrame) -> None:
+    """Fail on readings with text that isn't a number in a count or date, by computing and dropping their rollup."""
+    hourly_rollup(stage_readings(raw)).write.format("noop").mode("overwrite").save()
+
+
 def hourly_fact(raw: DataFrame, as_of: dt.datetime, hours: int = WINDOW_HOURS,
                 upper_inclusive: bool = False) -> DataFrame:
     """The hourly fact over the trailing window ending at ``as_of``.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockpulse.operators.readings import deduplicate_readings
-from dockpulse.operators.rollup import hourly_rollup
+from dockpulse.operators.rollup import hourly_rollup, require_whole_counts
 from dockpulse.operators.staging import stage_readings
 from dockpulse.operators.stations import merge_directory, station_directory
 from dockpulse.plans.history import recompute_hours, touched_hours, without_hours
@@ -94,8 +94,7 @@ def maintain_derived(spark: SparkSession, payloads: DataFrame, history: RawHisto
     the derived tables as they were; the next one takes in all loads that they
     lack.  Without new readings nothing is written.
     """
-    # Computes every count and date of the new readings, and stores nothing.
-    hourly_rollup(stage_readings(feed.readings_of(feed.parse_payloads(files_to_load(payloads, load))))).write.format("noop").mode("overwrite").save()
+    require_whole_counts(feed.readings_of(feed.parse_payloads(files_to_load(payloads, load))))
     load_landed_polls(spark, payloads, history, load)
 
     parts = tables.parts(spark)

@@ -185,7 +185,7 @@ SELECT CAST(floor(lon / {TILE_DEGREES}) AS BIGINT) AS tile_x, CAST(floor(lat / {
        count(*) AS stations, CAST(sum(avg_bikes_available) AS DOUBLE) AS bikes,
        CAST(sum(avg_total_docks) AS DOUBLE) AS docks,
        {_mean_tenths_sql('avg_availability_pct')} AS mean_availability_pct
-FROM snap GROUP BY 1, 2
+FROM snap WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
 """
 
 TREND_SERIES_SQL = _with(fact=HOURLY_FACT_SQL) + """
@@ -350,7 +350,7 @@ def approx_station_count_by_day_report(spark: SparkSession, tables: str) -> Data
     return approx_station_count_by_day(scan_readings(spark, tables))
 
 
-_ONE_PER_HOUR_SQL = f"""
+ONE_PER_HOUR_SQL = f"""
 SELECT * FROM ({HOURLY_HISTORY_SQL}) AS hist
 QUALIFY row_number() OVER (PARTITION BY bike_point_id, hour_timestamp
   ORDER BY common_name NULLS LAST, terminal_name NULLS LAST, lat NULLS LAST, lon NULLS LAST) = 1
@@ -358,7 +358,7 @@ QUALIFY row_number() OVER (PARTITION BY bike_point_id, hour_timestamp
 
 # Every pair of stations in an hour is measured.
 NEAREST_ALTERNATIVES_SQL = f"""
-WITH h AS ({_ONE_PER_HOUR_SQL}),
+WITH h AS ({ONE_PER_HOUR_SQL}),
 asking AS (SELECT * FROM h WHERE availability_status IN ('Empty', 'Full')),
 pairs AS (
   SELECT a.bike_point_id, a.hour_timestamp, o.bike_point_id AS other,
@@ -381,7 +381,7 @@ FROM asking LEFT JOIN nearest USING (bike_point_id, hour_timestamp)
 FORECAST_BACKTEST_SQL = f"""
 WITH h AS MATERIALIZED (
   SELECT bike_point_id, hour_timestamp AS at, avg_bikes_available AS bikes, avg_total_docks AS docks
-  FROM ({_ONE_PER_HOUR_SQL}) WHERE avg_bikes_available IS NOT NULL
+  FROM ({ONE_PER_HOUR_SQL}) WHERE avg_bikes_available IS NOT NULL
 ),
 means AS (
   SELECT o.bike_point_id, o.at, hour(x.at) AS of_day, avg(x.bikes) AS profile

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.plans import history as hist
+from dockpulse.operators.rollup import require_whole_counts
+from dockpulse.operators.runs import refresh_run_history
 from dockpulse.plans import upkeep
 from dockpulse.plans.ingest import LoadPaths, RawHistory, load_landed_polls, set_aside
 from dockpulse.plans.refresh import MartPaths, refresh_marts
-from dockpulse.reports.marts import STAGED_READINGS_SQL, rollup_sql, snapshot_sql
+from dockpulse.plans.retire import RetiringHistory, retire_days
+from dockpulse.reports import REPORT_AS_OF
+from dockpulse.reports.marts import HOURLY_HISTORY_SQL, STAGED_READINGS_SQL, rollup_sql, snapshot_sql
 from dockpulse.reports.readings import DEDUPLICATED_READINGS_SQL, STATION_DIRECTORY_SQL
 from dockpulse.schemas import FACT_KEYS
 from dockpulse.session import prepare_session, shared_work_dir
 from dockpulse.sources import feed
-from dockpulse.sources.tables import read_version, scan_readings, scan_table, table_path
+from dockpulse.sources.tables import publish_version, read_version, scan_readings, scan_table, table_path
 
 # A refresh after the landed polls of the next morning have arrived.
 REFRESH_AS_OF = dt.datetime(2026, 3, 16, 2, 0, 0)
@@ -129,6 +133,44 @@ MAINTAIN_DERIVED_TABLES_SQL = "\nUNION ALL\n".join(
         (upkeep.HOURS, rollup_sql(STAGED_READINGS_SQL), ", ".join(FACT_KEYS))))
 
 
+_RUN_READINGS_SQL = f"""
+SELECT *, list_filter("additionalProperties", lambda p: p.key = 'TerminalName')[1].value AS terminal_name, date_trunc('hour', ingested_at) AS hour
+FROM (
+  SELECT id, "commonName", lat, lon, "additionalProperties", ingested_at, (SELECT min(pos) FROM runs WHERE started_at >= ingested_at) AS pos FROM dock_readings
+  UNION ALL
+  SELECT id, "commonName", lat, lon, "additionalProperties", ingested_at, files.pos
+  FROM ({INGEST_POLLS_SQL.replace("SELECT o.id AS id,", "SELECT file_name, o.id AS id,")}) AS loaded JOIN files USING (file_name)
+) AS readings
+"""
+# Every run reads all that it can see.
+REFRESH_RUN_HISTORY_SQL = f"""
+WITH runs AS (SELECT tick_id, started_at, row_number() OVER (ORDER BY started_at, tick_id) AS pos FROM refresh_ticks),
+files AS (
+  SELECT file_name, valid, stations, (SELECT min(pos) FROM runs WHERE started_at >= landed_at) AS pos
+  FROM ({PAYLOAD_VALIDATION_SQL}) AS checked JOIN feed_payloads USING (file_name)
+),
+loads AS (SELECT pos, count(*) FILTER (WHERE valid) AS loaded, count(*) FILTER (WHERE NOT valid) AS rejected, sum(stations) AS rows_loaded FROM files GROUP BY pos),
+readings AS MATERIALIZED ({_RUN_READINGS_SQL}),
+facts AS (
+  SELECT r.pos, r.tick_id, r.started_at, count(DISTINCT (id, "commonName", terminal_name, x.lat, x.lon, hour)) FILTER (WHERE x.pos IS NOT NULL) AS fact_rows,
+    count(DISTINCT id) AS stations, coalesce(bool_or(x.pos IS NOT NULL AND id IS NULL)::INT + bool_or(x.pos IS NOT NULL AND "commonName" IS NULL)::INT
+      + bool_or(x.pos IS NOT NULL AND x.lat IS NULL)::INT + bool_or(x.pos IS NOT NULL AND x.lon IS NULL)::INT, 0) AS failed_checks
+  FROM runs AS r LEFT JOIN readings AS x ON x.pos <= r.pos AND x.ingested_at >= r.started_at - INTERVAL 24 HOURS GROUP BY ALL
+),
+published AS (SELECT *, max(CASE WHEN failed_checks = 0 THEN pos END) OVER (ORDER BY pos) AS shown FROM facts)
+SELECT p.tick_id, p.started_at, coalesce(loaded, 0) AS files_loaded, coalesce(rejected, 0) AS files_rejected, coalesce(rows_loaded, 0) AS rows_loaded,
+  p.fact_rows, p.failed_checks, s.tick_id AS shown_tick_id, s.stations AS shown_stations
+FROM published AS p LEFT JOIN facts AS s ON s.pos = p.shown LEFT JOIN loads ON loads.pos = p.pos
+"""
+
+KEEP_DAYS = 3
+RETIRE_RAW_DAYS_SQL = f"""
+SELECT day, readings, hourly_rows, day < DATE '{REPORT_AS_OF.date()}' - {KEEP_DAYS} AS retired
+FROM (SELECT ingest_date AS day, count(*) AS readings FROM dock_readings GROUP BY 1)
+JOIN (SELECT CAST(hour_timestamp AS DATE) AS day, count(*) AS hourly_rows FROM ({HOURLY_HISTORY_SQL}) AS h GROUP BY 1) USING (day)
+"""
+
+
 def _payloads(spark: SparkSession, tables: str) -> DataFrame:
     prepare_session(spark)
     return scan_table(spark, tables, "feed_payloads")
@@ -191,3 +233,21 @@ def maintain_derived_tables_report(spark: SparkSession, tables: str) -> DataFram
     derived, load = upkeep.DerivedTables(work), LoadPaths(work)
     upkeep.build_derived(spark, history, load, derived)
     return upkeep.maintain_derived(spark, _payloads(spark, tables), history, load, derived)
+
+
+def refresh_run_history_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the record of all refresh runs, set invalid files aside, and return the record."""
+    payloads, raw = _payloads(spark, tables), scan_readings(spark, tables)
+    work = shared_work_dir(spark, "runs")
+    require_whole_counts(raw.unionByName(feed.readings_of(feed.parse_payloads(payloads))))
+    set_aside(feed.validate_payloads(payloads), LoadPaths(work), 0, F.localtimestamp())
+    publish_version(refresh_run_history(raw, payloads, scan_table(spark, tables, "refresh_ticks")), f"{work}/refresh_runs")
+    return read_version(spark, f"{work}/refresh_runs")
+
+
+def retire_raw_days_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Copy the stored readings into a history of its own, and retire its old days."""
+    prepare_session(spark)
+    history = RetiringHistory(shared_work_dir(spark, "retire"))
+    history.add(scan_readings(spark, tables))
+    return retire_days(spark, history, REPORT_AS_OF, KEEP_DAYS)
