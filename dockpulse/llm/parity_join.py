@@ -9,9 +9,10 @@ a text is entered for its own size and for the sizes that it can still match.
 
 Equal sets count as one text throughout.  Candidates are compared by a short
 sketch first and then by their whole sets; links that pass join components.
-The first comparison links each text of a bucket to one similar text only; the
-second takes up every pair that these links have not brought together, so no
-link is missed and no large group is spelled out pair by pair.
+The first comparison links each text of a bucket to one similar text only.  The
+second takes up the buckets that these links have not joined: texts outside a
+bucket's largest component are compared with all of its texts.  So no link is
+missed, and no large group is spelled out pair by pair.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.llm.components import component_labels
@@ -37,7 +38,9 @@ SIZE_RATIO = 1.6
 SKETCH_WORDS = 16
 # Band keys that a task gathers before it hands them on; bounds its memory.
 GATHERED_KEYS = 500_000
-# A bucket with more texts than this is compared in tiles, each pair of tiles by itself.
+# Band keys that are sorted together; the number of parts follows from the sizes of the texts.
+PART_KEYS = 3_000_000
+# A bucket with more texts than this is compared in tiles.
 TILE = 4096
 
 _U32 = np.uint64(32)
@@ -143,8 +146,7 @@ def _banded(parts: int):
                 shingles = shingle_set(text.as_py(), words)
                 if len(shingles):
                     keys.append(band_keys(shingles))
-                    # Half of the class number will do here: texts that share it only become candidates too often.
-                    members.append(np.full(len(keys[-1]), set_class(shingles) & 0xFFFFFFFF, np.uint32))
+                    members.append(np.full(len(keys[-1]), set_class(shingles), np.int64))
                     gathered += len(keys[-1])
                 if gathered >= GATHERED_KEYS:
                     yield packed(keys, members)
@@ -158,47 +160,74 @@ def _banded(parts: int):
 def _buckets(part: pa.Table) -> pa.Table:
     """The distinct groups of texts that share a band key."""
     keys = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in part["keys"]])
-    members = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in part["members"]])
+    members = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in part["members"]])
     order = np.lexsort((members, keys))
     keys, members = keys[order], members[order]
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (members[1:] != members[:-1])])
     keys, members = keys[new], members[new]
     starts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
-    groups = set()
-    for i in np.flatnonzero(np.diff(starts) > 1):
-        group = members[starts[i]:starts[i + 1]]
-        tiles = [group[at:at + TILE] for at in range(0, len(group), TILE)]
-        groups.update(np.concatenate([a, b]).tobytes() if b is not a else a.tobytes() for k, a in enumerate(tiles) for b in tiles[k:])
-    return pa.table({"members": pa.array([np.frombuffer(group, np.uint32).astype(np.int64) for group in groups], pa.list_(pa.int64()))})
-
-
-def _candidates(every_pair: bool):
-    """Pairs of a part's buckets that sizes and short sketches allow, of texts not yet in one component."""
-
-    def candidates(part: pa.Table) -> pa.Table:
-        part = part.sort_by("bucket")
-        bucket, node, label, size = (part[name].to_numpy() for name in ("bucket", "class", "label", "n_shingles"))
-        sketch = np.frombuffer(b"".join(x.as_py() for x in part["sketch"]), np.uint64).reshape(-1, SKETCH_WORDS)
-
-        def similar(one: int, others: np.ndarray) -> np.ndarray:
-            apart = np.bitwise_count(sketch[others] ^ sketch[one]).sum(1, dtype=np.int64)
-            small, large = np.minimum(size[others], size[one]), np.maximum(size[others], size[one])
-            return (label[others] != label[one]) & (100 * small >= MIN_PERCENT * large) & (9 * apart <= small + large)
-
-        starts = np.concatenate([[0], np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, [len(bucket)]])
-        pairs = set()
-        for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
-            left = np.arange(start, end)
-            while len(left) > 1:
-                one, left = left[0], left[1:]
-                passed = similar(one, left)
-                pairs.update((min(node[one], other), max(node[one], other)) for other in node[left[passed]])
-                if not every_pair:
-                    left = left[~passed]
-        a, b = zip(*pairs) if pairs else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return candidates
+    groups = {members[starts[i]:starts[i + 1]].tobytes() for i in np.flatnonzero(np.diff(starts) > 1)}
+    return pa.table({"members": pa.array([np.frombuffer(group, np.int64) for group in groups], pa.list_(pa.int64()))})
+
+
+def _candidates(part: pa.Table) -> pa.Table:
+    """Pairs of a part's buckets that sizes and short sketches allow, of texts not yet in one component.
+
+    A row with ``asks`` is compared with all rows of its bucket.  If no row
+    has it, each is compared until it is part of a pair.
+    """
+    part = part.sort_by([("bucket", "ascending"), ("tile", "ascending")])
+    bucket, tile, node, label, size, asks = (part[name].to_numpy() for name in ("bucket", "tile", "class", "label", "n_shingles", "asks"))
+    sketch = np.frombuffer(b"".join(x.as_py() for x in part["sketch"]), np.uint64).reshape(-1, SKETCH_WORDS)
+
+    def similar(one: int, others: np.ndarray) -> np.ndarray:
+        apart = np.bitwise_count(sketch[others] ^ sketch[one]).sum(1, dtype=np.int64)
+        small, large = np.minimum(size[others], size[one]), np.maximum(size[others], size[one])
+        return (label[others] != label[one]) & (100 * small >= MIN_PERCENT * large) & (9 * apart <= small + large)
+
+    starts = np.concatenate([[0], np.flatnonzero((bucket[1:] != bucket[:-1]) | (tile[1:] != tile[:-1])) + 1, [len(bucket)]])
+    pairs = set()
+    for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+        left = np.arange(start, end)
+        asking = left[asks[start:end]]
+        for one in asking:
+            pairs.update((min(node[one], other), max(node[one], other)) for other in node[left[similar(one, left)]])
+        while not len(asking) and len(left) > 1:
+            one, left = left[0], left[1:]
+            passed = similar(one, left)
+            pairs.update((min(node[one], other), max(node[one], other)) for other in node[left[passed]])
+            left = left[~passed]
+    a, b = zip(*pairs) if pairs else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _tiles(texts: Column) -> Column:
+    return F.ceil(texts / TILE).cast("int")
+
+
+def _tile_of(tiles: Column) -> Column:
+    return F.pmod(F.xxhash64("class"), tiles).cast("int")
+
+
+def _first_comparison(members: DataFrame) -> DataFrame:
+    """Every bucket in tiles; its first text is in each of them and can join them."""
+    tiles = _tiles(F.col("texts"))
+    every = F.when(F.col("class") == F.col("first"), F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(_tile_of(tiles)))
+    return members.select("*", F.explode(every).alias("tile"), F.col("class").alias("label"), F.lit(False).alias("asks"))
+
+
+def _second_comparison(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Buckets of several components: their texts, and again those outside the largest component, which ask."""
+    labelled = members.join(labels, "class")
+    counted = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(
+        F.max_by("label", F.struct("count", "label")).alias("largest"), (F.sum("count") - F.max("count")).alias("others")).where("others > 0")
+    split = labelled.join(counted, "bucket")
+    tiles, asking = _tiles(F.col("texts")), _tiles(F.col("others"))
+    # A tile of texts meets each tile of asking ones.
+    rows = split.select("*", F.explode(F.transform(F.sequence(F.lit(0), asking - 1), lambda tile: tile * tiles + _tile_of(tiles))).alias("tile"), F.lit(False).alias("asks"))
+    again = split.where("label != largest").select(
+        "*", F.explode(F.transform(F.sequence(F.lit(0), tiles - 1), lambda tile: _tile_of(asking) * tiles + tile)).alias("tile"), F.lit(True).alias("asks"))
+    return rows.unionByName(again)
 
 
 def _linked(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -221,7 +250,6 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -231,29 +259,32 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     classes = sets.where("class is not null").groupBy("class").agg(
         F.min("id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
 
+    # A text has about as many band keys as half its shingles.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil((sets.agg(F.sum("n_shingles")).first()[0] or 0) / 2 / PART_KEYS))
+
     path = shared_work_dir(spark, "shingle-buckets")
     buckets = (
         rows.select("text").mapInArrow(_banded(parts), "part int, keys binary, members binary")
         .groupBy("part").applyInArrow(_buckets, "members array<long>").distinct()
-        .select(F.xxhash64("members").alias("bucket"), F.explode("members").alias("half"))
+        .select(F.xxhash64("members").alias("bucket"), F.size("members").alias("texts"), F.col("members")[0].alias("first"), F.explode("members").alias("class"))
     )
-    buckets.join(classes.withColumn("half", F.col("class").bitwiseAND(0xFFFFFFFF)), "half").drop("half").write.parquet(path)
+    buckets.join(classes, "class").write.parquet(path)
     members = spark.read.parquet(path)
 
-    labels, links = members.select("class").distinct().withColumn("label", F.col("class")), None
-    for every_pair in (False, True):
-        open_buckets = (
-            members.join(labels, "class")
-            .withColumn("part", F.pmod("bucket", F.lit(4 * parts)))
-            .groupBy("part").applyInArrow(_candidates(every_pair), "a long, b long").distinct().checkpoint()
+    nodes = members.select("class").distinct()
+    labels, links = nodes.withColumn("label", F.col("class")), None
+    for compared in (_first_comparison, lambda members: _second_comparison(members, labels)):
+        pairs = (
+            compared(members).select("bucket", "tile", "class", "label", "n_shingles", "sketch", "asks")
+            .withColumn("part", F.pmod(F.xxhash64("bucket", "tile"), F.lit(4 * parts)))
+            .groupBy("part").applyInArrow(_candidates, "a long, b long").distinct().checkpoint()
         )
-        if open_buckets.isEmpty():
-            break
-        found = _verified(rows, classes, open_buckets)
+        if pairs.isEmpty():
+            continue
+        found = _verified(rows, classes, pairs)
         links = found if links is None else links.unionByName(found)
         linked = component_labels(links)
-        labels = members.select("class").distinct().join(linked.withColumnRenamed("node", "class"), "class", "left").select(
-            "class", F.coalesce("label", "class").alias("label"))
+        labels = nodes.join(linked.withColumnRenamed("node", "class"), "class", "left").select("class", F.coalesce("label", "class").alias("label"))
     labelled = classes.join(labels, "class", "left").select("class", "first_id", F.coalesce("label", "class").alias("label"))
     components = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     by_class = labelled.join(components, "label").select("class", "component_id")
