@@ -176,7 +176,8 @@ def _candidates(part: pa.Table) -> pa.Table:
     A row with ``asks`` is compared with all rows of its bucket.  If no row
     has it, each is compared until it is part of a pair.
     """
-    part = part.sort_by([("bucket", "ascending"), ("tile", "ascending")])
+    # The least class goes first, so that the buckets of a large group mostly link it to the same text.
+    part = part.sort_by([(name, "ascending") for name in ("bucket", "tile", "class")])
     bucket, tile, node, label, size, asks = (part[name].to_numpy() for name in ("bucket", "tile", "class", "label", "n_shingles", "asks"))
     sketch = np.frombuffer(b"".join(x.as_py() for x in part["sketch"]), np.uint64).reshape(-1, SKETCH_WORDS)
 
