@@ -1,8 +1,10 @@
 """Word n-gram model with interpolated modified Kneser-Ney smoothing.
 
-N-grams are counted where the texts are, summed up by parts of the hash
-space, and stored as sorted arrays of hashes with their counts.  Scoring tasks
-map these files into memory, so a task holds only the pages it looks up.
+Words are counted first and numbered, frequent ones low.  N-grams are then
+counted where the texts are and sent on as compressed word numbers, summed up
+by parts of the hash space, and stored as sorted arrays of hashes with their
+counts.  Scoring tasks map these files into memory, so a task holds only the
+pages it looks up.
 
 The chance of a word w after the words u is
 
@@ -24,125 +26,143 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.llm.hash_tables import HashTables
 from dockpulse.llm.shared_arrays import SharedArrays
 from dockpulse.llm.words import WordHashes, mix, text_bytes
 from dockpulse.session import checkpoint_root, shared_work_dir
 
 # Words in the longest n-grams.
 ORDER = 3
-# The marks before the first and after the last word of a text; words are never empty or hold spaces.
-START, END = b" start", b" end"
+# The mark after the last word of a text; words are never empty or hold spaces.
+END = b" end"
+# Numbers of words never seen in training, and of the mark before the first word; others follow.
+UNKNOWN, START, FIRST_WORD = 0, 1, 2
 # So many words are looked up at a time; bounds a task's memory.
-WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 600_000
+# Bytes of text whose n-grams one part holds; parts follow the data, so that each fits into a task's memory.
+PART_BYTES = 8 << 20
 # Added to every count in the plain estimate.
 PLAIN_EXTRA = 0.1
+# Counts of an n-gram: its own, then those of its successors: their total, and how many were seen once, twice and more often.
+_COUNTS = 5
 
-_U32 = np.uint64(32)
-
-
-def _token_runs(texts: Iterator[bytes], hashes: WordHashes, order: int) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
-    """Tokens of some texts at a time: their hashes, those of the tokens before them (the nearest first), and each text's length."""
-    start, held, lengths = hashes[START], [], []
-
-    def run() -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        tokens, sizes = np.concatenate(held), np.array(lengths)
-        place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        return tokens, [np.where(place >= back, np.roll(tokens, back), np.uint64(start)) for back in range(1, order)], sizes
 
+def _token_runs(texts: Iterator[bytes], hashes: WordHashes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of some texts' tokens at a time, and each text's length."""
+    held, lengths = [], []
     for text in texts:
         held.append(hashes.of([*text.lower().split(), END]))
         lengths.append(len(held[-1]))
         if sum(lengths) >= WORDS_AT_ONCE:
-            yield run()
+            yield np.concatenate(held), np.array(lengths)
             held, lengths = [], []
     if held:
-        yield run()
+        yield np.concatenate(held), np.array(lengths)
 
 
-def _grams(tokens: np.ndarray, before: list[np.ndarray]) -> np.ndarray:
-    """One column for each token with those before it, in their order, as halves of their hashes."""
-    return np.stack([(words >> _U32).astype(np.uint32) for words in [*before[::-1], tokens]])
+def _grams(words: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    """One column for each token's number, with those of the tokens before it in the same text above it."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.stack([np.where(place >= back, np.roll(words, back), START) for back in range(order - 1, -1, -1)])
 
 
 def _gram_keys(grams: np.ndarray) -> np.ndarray:
-    """One number for each column of words."""
+    """One hash for each column of words."""
     keys = np.zeros(grams.shape[1], np.uint64)
     for words in grams:
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + words + np.uint64(1))
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + words.astype(np.uint64) + np.uint64(1))
     return keys
 
 
-def _summed(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Distinct keys in order, a row of each, and the sums of their rows."""
+def _summed(keys: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, a place of each, and the sums of their columns."""
     if not len(keys):
         return keys, np.empty(0, np.int64), columns
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
-    return keys[starts], order[starts], [np.add.reduceat(column[order], starts) for column in columns]
+    return keys[starts], order[starts], np.stack([np.add.reduceat(column[order], starts) for column in columns])
+
 
+_ROWS = "size int, part int, width int, length int, numbers binary"
+_SCHEMA = pa.schema([("size", pa.int32()), ("part", pa.int32()), ("width", pa.int32()), ("length", pa.int32()), ("numbers", pa.binary())])
+_CODEC = "zstd"
 
-def _part_cuts(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part of the hash space begins among sorted keys."""
-    return np.searchsorted(((keys >> _U32) * np.uint64(parts)) >> _U32, np.arange(parts + 1))
 
+def _packed(size: int, part: int, table: np.ndarray) -> dict:
+    """Some columns of numbers as a row: sorted, the first number as its difference, and like bytes together, as these compress well."""
+    table = table[:, np.lexsort(table[1::-1])]
+    table[0, 1:] -= table[0, :-1].copy()
+    planes = np.ascontiguousarray(table).view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1).tobytes()
+    return {"size": size, "part": part, "width": table.shape[0], "length": table.shape[1], "numbers": pa.compress(planes, _CODEC, asbytes=True)}
 
-_ROWS = "kind string, size int, part int, keys binary, counts binary"
-_SCHEMA = pa.schema([("kind", pa.string()), ("size", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-# Columns of counts of each kind of table; a context has its total, and how many successors were seen once, twice and more often.
-_WIDTHS = {"word": 1, "gram": 1, "context": 4}
 
+def _unpacked(group: pa.Table) -> np.ndarray:
+    tables = []
+    for width, length, numbers in zip(*(group[name].to_pylist() for name in ("width", "length", "numbers"))):
+        planes = np.frombuffer(pa.decompress(numbers, width * length * 8, _CODEC), np.uint8).reshape(width, 8, length)
+        table = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64).reshape(width, length)
+        np.cumsum(table[0], out=table[0])
+        tables.append(table)
+    return np.concatenate(tables, axis=1)
 
-def _part_rows(kind: str, size: int, keys: np.ndarray, columns: list[np.ndarray], parts: int, grams: np.ndarray | None = None) -> list[dict]:
-    """Rows for each part of the hash space; n-grams travel as their words, as shorter ones are made of them."""
-    cuts = _part_cuts(keys, parts)
-    # Narrow counts travel as one column after the other.
-    return [{"kind": kind, "size": size, "part": part, "keys": (keys[a:b] if grams is None else grams[:, a:b]).tobytes(),
-             "counts": np.concatenate([column[a:b] for column in columns]).astype(np.uint32).tobytes()}
-            for part, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if a < b]
 
+def _dealt(tables: HashTables, size: int, keys: np.ndarray, table: np.ndarray) -> list[dict]:
+    """Rows for each part of the hash space, from columns in the order of their keys."""
+    cuts = tables.cuts(keys).tolist()
+    return [_packed(size, part, table[:, a:b]) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
 
-def _counted(parts: int, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Words and the longest n-grams with their counts in a batch of texts."""
+
+def _counted(tables: HashTables, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count n-grams of ``order`` words in batches of texts; words by their hashes if it is 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            for tokens, before, _ in _token_runs((text.as_py() for text in batch.column(0)), hashes, order):
-                once = [np.ones(len(tokens), np.int64)]
-                words, _, counts = _summed(tokens, once)
-                rows = _part_rows("word", 1, words, counts, parts)
-                grams = _grams(tokens, before)
-                keys, places, counts = _summed(_gram_keys(grams), once)
-                yield pa.RecordBatch.from_pylist(rows + _part_rows("gram", order, keys, counts, parts, grams[:, places]), _SCHEMA)
+            for tokens, sizes in _token_runs((text.as_py() for text in batch.column(0)), hashes):
+                grams = _grams(tables.find("words", tokens, 2)[1], sizes, order) if order else tokens.view(np.int64)[None, :]
+                keys, places, counts = _summed(_gram_keys(grams) if order else tokens, np.ones((1, len(tokens)), np.int64))
+                yield pa.RecordBatch.from_pylist(_dealt(tables, order, keys, np.concatenate([grams[:, places], counts])), _SCHEMA)
 
     return count
 
 
-def _stored(shared: SharedArrays, parts: int) -> Callable[[pa.Table], pa.Table]:
-    """Sum up one part of one table, store it, and pass on what other tables and the discounts need."""
+def _totals_row(part: int, totals: list[int]) -> dict:
+    return {"size": -1, "part": part, "width": 0, "length": 0, "numbers": np.array(totals, np.int64).tobytes()}
+
+
+def _number_words(tables: HashTables) -> Callable[[pa.Table], pa.Table]:
+    """Sum up one part of the words and store their counts and numbers."""
 
     def store(group: pa.Table) -> pa.Table:
-        kind, size, part = (group[name][0].as_py() for name in ("kind", "size", "part"))
-        if kind == "gram":
-            grams = np.concatenate([np.frombuffer(x.as_py(), np.uint32).reshape(size, -1) for x in group["keys"]], axis=1)
-            keys = _gram_keys(grams)
-        else:
-            keys = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in group["keys"]])
-        tables = [np.frombuffer(x.as_py(), np.uint32).reshape(_WIDTHS[kind], -1).astype(np.int64) for x in group["counts"]]
-        keys, places, columns = _summed(keys, list(np.concatenate(tables, axis=1)))
-        shared.save(f"{kind}-{size}-{part}", keys)
-        for number, column in enumerate(columns):
-            # Nearly all counts are small, so most parts need one or two bytes for each.
-            shared.save(f"{kind}-{size}-{part}-{number}", column.astype(np.min_scalar_type(int(column.max()))))
+        part, (words, counts) = group["part"][0].as_py(), _unpacked(group)
+        keys, _, counts = _summed(words.view(np.uint64), counts[None, :])
+        ranks = np.empty(len(keys), np.int64)
+        ranks[np.argsort(-counts[0], kind="stable")] = np.arange(len(keys))
+        tables.save("words", part, keys, np.stack([counts[0], FIRST_WORD + (ranks << tables.bits) + part]))
+        return pa.Table.from_pylist([_totals_row(part, [counts.sum(), len(keys)])], _SCHEMA)
+
+    return store
+
+
+def _store_grams(tables: HashTables) -> Callable[[pa.Table], pa.Table]:
+    """Sum up one part of the n-grams, store it, and pass on what it says of those one word shorter."""
+
+    def store(group: pa.Table) -> pa.Table:
+        size, part, table = group["size"][0].as_py(), group["part"][0].as_py(), _unpacked(group)
+        keys, places, columns = _summed(_gram_keys(table[:size]), table[size:])
+        tables.save(f"grams-{size}", part, keys, columns)
         counts = columns[0]
-        totals = np.array([counts.sum(), len(keys), *((counts == n).sum() for n in (1, 2, 3, 4)), (counts > 2).sum()], np.int64)
-        rows = [{"kind": f"{kind} totals", "size": size, "part": part, "keys": b"", "counts": totals.tobytes()}]
-        if kind == "gram" and size > 1:
-            grams = grams[:, places]
-            context, _, seen = _summed(_gram_keys(grams[:-1]), [counts, *(found.astype(np.int64) for found in (counts == 1, counts == 2, counts > 2))])
-            shorter, places, before = _summed(_gram_keys(grams[1:]), [np.ones(len(keys), np.int64)])
-            rows += _part_rows("context", size, context, seen, parts) + _part_rows("gram", size - 1, shorter, before, parts, grams[1:, places])
+        rows = [_totals_row(part, [counts.sum(), *((counts == n).sum() for n in (1, 2, 3, 4)), (counts > 2).sum()])]
+        if size > 1:
+            # Some are only known as what others follow.
+            grams, counts = table[:size, places[counts > 0]], counts[counts > 0]
+            shorter = np.concatenate([grams[:-1], grams[1:]], axis=1)
+            nothing = np.zeros_like(counts)
+            seen = np.concatenate([np.stack([nothing, counts, counts == 1, counts == 2, counts > 2]),
+                                   np.stack([nothing + 1, *[nothing] * (_COUNTS - 1)])], axis=1)
+            keys, places, seen = _summed(_gram_keys(shorter), seen)
+            rows += _dealt(tables, size - 1, keys, np.concatenate([shorter[:, places], seen]))
         return pa.Table.from_pylist(rows, _SCHEMA)
 
     return store
@@ -150,7 +170,7 @@ def _stored(shared: SharedArrays, parts: int) -> Callable[[pa.Table], pa.Table]:
 
 def _discounts(totals: np.ndarray) -> np.ndarray:
     """What to take off counts of 0, 1, 2 and 3 or more, from how many counts are 1, 2, 3 and 4."""
-    n = totals[2:6].astype(float)
+    n = totals[1:5].astype(float)
     share = n[0] / max(1.0, n[0] + 2 * n[1])
     found = [k - (k + 1) * share * n[k] / n[k - 1] if n[k - 1] else 0.5 * k for k in (1, 2, 3)]
     return np.array([0.0, *(min(max(value, 0.05), k - 0.05) for k, value in enumerate(found, 1))])
@@ -159,51 +179,33 @@ def _discounts(totals: np.ndarray) -> np.ndarray:
 class NgramModel:
     """The stored tables, with the few numbers that hold for all words."""
 
-    def __init__(self, shared: SharedArrays, parts: int, order: int, totals: dict[tuple[str, int], np.ndarray]):
-        self.shared, self.parts, self.order = shared, parts, order
-        zero = np.zeros(7, np.int64)
-        self.train_tokens, self.vocabulary = totals.get(("word totals", 1), zero)[:2].tolist()
-        self.discounts = {size: _discounts(totals.get(("gram totals", size), zero)) for size in range(1, order + 1)}
-        single = totals.get(("gram totals", 1), zero)
+    def __init__(self, tables: HashTables, order: int, totals: dict[int, np.ndarray]):
+        self.tables, self.order = tables, order
+        nothing = np.zeros(6, np.int64)
+        self.train_tokens, self.vocabulary = totals.get(0, nothing)[:2].tolist()
+        self.discounts = {size: _discounts(totals.get(size, nothing)) for size in range(1, order + 1)}
+        single = totals.get(1, nothing)
         self.single_total = int(single[0])
-        self.even_share = float(self.discounts[1][1:] @ single[[2, 3, 6]]) / self.single_total if self.single_total else 1.0
-        self._open: dict[str, np.ndarray] = {}
-
-    def _array(self, name: str) -> np.ndarray:
-        if name not in self._open:
-            try:
-                self._open[name] = self.shared.load(name)
-            except FileNotFoundError:  # no key fell into this part
-                self._open[name] = np.empty(0, np.uint64)
-        return self._open[name]
-
-    def counts(self, kind: str, size: int, keys: np.ndarray) -> list[np.ndarray]:
-        """The stored counts of each key, 0 for unknown ones."""
-        wanted, places = np.unique(keys, return_inverse=True)
-        found = [np.zeros(len(wanted), np.int64) for _ in range(_WIDTHS[kind])]
-        cuts = _part_cuts(wanted, self.parts)
-        for part in np.flatnonzero(np.diff(cuts)).tolist():
-            own, table = slice(cuts[part], cuts[part + 1]), self._array(f"{kind}-{size}-{part}")
-            if len(table):
-                at = np.minimum(np.searchsorted(table, wanted[own]), len(table) - 1)
-                held = table[at] == wanted[own]
-                for number, column in enumerate(found):
-                    column[own] = np.where(held, self._array(f"{kind}-{size}-{part}-{number}")[at], 0)
-        return [column[places] for column in found]
-
-    def log_chances(self, tokens: np.ndarray, *before: np.ndarray) -> np.ndarray:
-        """log10 of each token's chance after the ``order`` - 1 tokens before it, the nearest first."""
-        grams = _grams(tokens, list(before))
+        self.even_share = float(self.discounts[1][1:] @ single[[1, 2, 5]]) / self.single_total if self.single_total else 1.0
+
+    def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word was seen in training, and its number."""
+        counts, numbers = self.tables.find("words", hashes, 2)
+        return counts, numbers
+
+    def log_chances(self, grams: np.ndarray) -> np.ndarray:
+        """log10 of the chance of each column's last word after the ``order`` - 1 words above it."""
         chance = self.even_share / (self.vocabulary + 1)
         for size in range(1, self.order + 1):
             own, off = grams[self.order - size:], self.discounts[size]
-            (count,) = self.counts("gram", size, _gram_keys(own))
+            count = self.tables.find(f"grams-{size}", _gram_keys(own))[0]
+            taken = count - off[np.minimum(count, 3)]
             if size == 1:
-                chance = chance + (count - off[np.minimum(count, 3)]) / max(1, self.single_total)
+                chance = chance + taken / max(1, self.single_total)
                 continue
-            total, once, twice, more = self.counts("context", size, _gram_keys(own[:-1]))
+            total, once, twice, more = self.tables.find(f"grams-{size - 1}", _gram_keys(own[:-1]), _COUNTS)[1:]
             spare = off[1] * once + off[2] * twice + off[3] * more
-            chance = np.where(total > 0, (count - off[np.minimum(count, 3)] + spare * chance) / np.maximum(total, 1), chance)
+            chance = np.where(total > 0, (taken + spare * chance) / np.maximum(total, 1), chance)
         return np.log10(chance)
 
 
@@ -214,19 +216,32 @@ def fit_ngrams(documents: DataFrame, *, order: int = ORDER, text_column: str = "
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = documents.select(text_bytes(text_column).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     work = shared_work_dir(spark, "ngrams")
-    shared = SharedArrays(f"{work}/arrays")
-    counted = documents.select(text_bytes(text_column).alias("text")).mapInArrow(_counted(parts, order), _ROWS)
-    totals: dict[tuple[str, int], np.ndarray] = {}
-    # Each step stores the n-grams of one size, and the contexts of those one word longer.
-    for size in range(order, 0, -1):
-        counted.groupBy("kind", "size", "part").applyInArrow(_stored(shared, parts), _ROWS).write.parquet(f"{work}/{size}")
-        stored = spark.read.parquet(f"{work}/{size}")
-        for row in stored.where("kind like '% totals'").select("kind", "size", "counts").collect():
-            totals[row.kind, row.size] = totals.get((row.kind, row.size), 0) + np.frombuffer(row.counts, np.int64)
-        counted = stored.where("kind not like '% totals'")
-    return NgramModel(shared, parts, order, totals)
+    tables = HashTables(SharedArrays(f"{work}/arrays"), (size // PART_BYTES).bit_length())
+    totals: dict[int, np.ndarray] = {}
+
+    def stored(rows: DataFrame, store: Callable[[pa.Table], pa.Table], step: int) -> DataFrame:
+        rows.groupBy("size", "part").applyInArrow(store, _ROWS).write.parquet(f"{work}/{step}")
+        written = spark.read.parquet(f"{work}/{step}")
+        found = [np.frombuffer(row.numbers, np.int64) for row in written.where("size = -1").select("numbers").collect()]
+        if found:
+            totals[step] = np.sum(found, axis=0)
+        return written.where("size != -1")
+
+    # Nothing shuffled is needed once a step is written.
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        stored(texts.mapInArrow(_counted(tables, 0), _ROWS), _number_words(tables), 0)
+        rows = texts.mapInArrow(_counted(tables, order), _ROWS)
+        for step in range(order, 0, -1):
+            rows = stored(rows, _store_grams(tables), step)
+    finally:
+        spark.conf.set(cleanup, before)
+    return NgramModel(tables, order, totals)
 
 
 def score_texts(documents: DataFrame, model: NgramModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -244,10 +259,10 @@ def score_texts(documents: DataFrame, model: NgramModel, *, id_column: str = "do
         scale = model.train_tokens + PLAIN_EXTRA * (model.vocabulary + 1)
         for batch in batches:
             columns: list[list[np.ndarray]] = []
-            for tokens, before, sizes in _token_runs((text.as_py() for text in batch.column(1)), hashes, model.order):
+            for tokens, sizes in _token_runs((text.as_py() for text in batch.column(1)), hashes):
                 starts = np.cumsum(sizes) - sizes
-                (count,) = model.counts("word", 1, tokens)
-                scores = np.add.reduceat(model.log_chances(tokens, *before), starts)
+                count, words = model.words(tokens)
+                scores = np.add.reduceat(model.log_chances(_grams(words, sizes, model.order)), starts)
                 columns.append([sizes, np.add.reduceat((count > 0).astype(np.int64), starts),
                                 np.add.reduceat(np.log10((count + PLAIN_EXTRA) / scale), starts), scores, 10 ** np.minimum(-scores / sizes, 300)])
             if columns:
