@@ -78,30 +78,32 @@ def _summed(keys: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Distinct keys in order, a place of each, and the sums of their columns."""
     if not len(keys):
         return keys, np.empty(0, np.int64), columns
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     starts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
     return keys[starts], order[starts], np.stack([np.add.reduceat(column[order], starts) for column in columns])
 
 
-_ROWS = "size int, part int, width int, length int, numbers binary"
-_SCHEMA = pa.schema([("size", pa.int32()), ("part", pa.int32()), ("width", pa.int32()), ("length", pa.int32()), ("numbers", pa.binary())])
+_ROWS = "size int, part int, width int, length int, item int, numbers binary"
+_SCHEMA = pa.schema([("size", pa.int32()), ("part", pa.int32()), ("width", pa.int32()), ("length", pa.int32()), ("item", pa.int32()), ("numbers", pa.binary())])
 _CODEC = "zstd"
 
 
 def _packed(size: int, part: int, table: np.ndarray) -> dict:
-    """Some columns of numbers as a row: sorted, the first number as its difference, and like bytes together, as these compress well."""
-    table = table[:, np.lexsort(table[1::-1])]
-    table[0, 1:] -= table[0, :-1].copy()
-    planes = np.ascontiguousarray(table).view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1).tobytes()
-    return {"size": size, "part": part, "width": table.shape[0], "length": table.shape[1], "numbers": pa.compress(planes, _CODEC, asbytes=True)}
+    """Some columns of numbers as a row: sorted by word, the first number as its difference, and like bytes together, as these compress well."""
+    if size:
+        table = table[:, np.argsort((table[0] << 32) + table[1])]
+    table = np.concatenate([np.diff(table[:1], prepend=0), table[1:]])
+    item = 4 if table.min() >= 0 and table.max() < 1 << 31 else 8
+    planes = np.ascontiguousarray(table, f"<i{item}").view(np.uint8).reshape(*table.shape, item).transpose(0, 2, 1).tobytes()
+    return {"size": size, "part": part, "width": table.shape[0], "length": table.shape[1], "item": item, "numbers": pa.compress(planes, _CODEC, asbytes=True)}
 
 
 def _unpacked(group: pa.Table) -> np.ndarray:
     tables = []
-    for width, length, numbers in zip(*(group[name].to_pylist() for name in ("width", "length", "numbers"))):
-        planes = np.frombuffer(pa.decompress(numbers, width * length * 8, _CODEC), np.uint8).reshape(width, 8, length)
-        table = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64).reshape(width, length)
+    for width, length, item, numbers in zip(*(group[name].to_pylist() for name in ("width", "length", "item", "numbers"))):
+        planes = np.frombuffer(pa.decompress(numbers, width * length * item, _CODEC), np.uint8).reshape(width, item, length)
+        table = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(f"<i{item}").reshape(width, length).astype(np.int64)
         np.cumsum(table[0], out=table[0])
         tables.append(table)
     return np.concatenate(tables, axis=1)
@@ -128,7 +130,7 @@ def _counted(tables: HashTables, order: int) -> Callable[[Iterator[pa.RecordBatc
 
 
 def _totals_row(part: int, totals: list[int]) -> dict:
-    return {"size": -1, "part": part, "width": 0, "length": 0, "numbers": np.array(totals, np.int64).tobytes()}
+    return {"size": -1, "part": part, "width": 0, "length": 0, "item": 0, "numbers": np.array(totals, np.int64).tobytes()}
 
 
 def _number_words(tables: HashTables) -> Callable[[pa.Table], pa.Table]:
@@ -193,20 +195,24 @@ class NgramModel:
         counts, numbers = self.tables.find("words", hashes, 2)
         return counts, numbers
 
-    def log_chances(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of the chance of each column's last word after the ``order`` - 1 words above it."""
+    def log_chances(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """log10 of each token's chance after those before it, in texts of the given sizes."""
+        # With a mark ahead of each text, what may follow a token's forerunners was looked up one place before it.
+        marks = np.cumsum(sizes) - sizes
+        grams = _grams(np.insert(words, marks, START), sizes + 1, self.order)
         chance = self.even_share / (self.vocabulary + 1)
         for size in range(1, self.order + 1):
-            own, off = grams[self.order - size:], self.discounts[size]
-            count = self.tables.find(f"grams-{size}", _gram_keys(own))[0]
+            count, *successors = self.tables.find(f"grams-{size}", _gram_keys(grams[self.order - size:]), _COUNTS if size < self.order else 1)
+            off = self.discounts[size]
             taken = count - off[np.minimum(count, 3)]
             if size == 1:
                 chance = chance + taken / max(1, self.single_total)
-                continue
-            total, once, twice, more = self.tables.find(f"grams-{size - 1}", _gram_keys(own[:-1]), _COUNTS)[1:]
-            spare = off[1] * once + off[2] * twice + off[3] * more
-            chance = np.where(total > 0, (taken + spare * chance) / np.maximum(total, 1), chance)
-        return np.log10(chance)
+            else:
+                total, once, twice, more = before
+                spare = off[1] * once + off[2] * twice + off[3] * more
+                chance = np.where(total > 0, (taken + spare * chance) / np.maximum(total, 1), chance)
+            before = [np.roll(column, 1) for column in successors]
+        return np.log10(np.delete(chance, marks + np.arange(len(marks))))
 
 
 def fit_ngrams(documents: DataFrame, *, order: int = ORDER, text_column: str = "text") -> NgramModel:
@@ -262,7 +268,7 @@ def score_texts(documents: DataFrame, model: NgramModel, *, id_column: str = "do
             for tokens, sizes in _token_runs((text.as_py() for text in batch.column(1)), hashes):
                 starts = np.cumsum(sizes) - sizes
                 count, words = model.words(tokens)
-                scores = np.add.reduceat(model.log_chances(_grams(words, sizes, model.order)), starts)
+                scores = np.add.reduceat(model.log_chances(words, sizes), starts)
                 columns.append([sizes, np.add.reduceat((count > 0).astype(np.int64), starts),
                                 np.add.reduceat(np.log10((count + PLAIN_EXTRA) / scale), starts), scores, 10 ** np.minimum(-scores / sizes, 300)])
             if columns:
