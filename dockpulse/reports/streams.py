@@ -14,7 +14,7 @@ from dockpulse.reports.loading import INGEST_POLLS_SQL, REFRESH_AS_OF, REFRESH_M
 from dockpulse.reports.marts import HOURLY_HISTORY_SQL
 from dockpulse.schemas import FACT_COLUMNS, RAW_COLUMNS
 from dockpulse.session import prepare_session, shared_work_dir
-from dockpulse.sources.tables import read_version, table_path
+from dockpulse.sources.tables import is_folder, read_version, table_path
 from dockpulse.streaming import jobs
 
 
@@ -25,6 +25,12 @@ def _await(*queries) -> None:
             raise q.exception()
 
 
+def _landing(spark: SparkSession, tables: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name pattern to stream a table from: it is one file among others, or a folder of files."""
+    path = table_path(tables, name)
+    return (path, None) if is_folder(spark, path) else (tables, f"{name}.parquet")
+
+
 def stream_ingest_polls_report(spark: SparkSession, tables: str) -> DataFrame:
     """Landed files appended to a raw table by the streaming loader."""
     prepare_session(spark)
@@ -49,7 +55,7 @@ def stream_hourly_rollup_report(spark: SparkSession, tables: str) -> DataFrame:
     """Final state of the streaming hourly rollup over the reading history."""
     prepare_session(spark)
     work = shared_work_dir(spark, "stream-rollup")
-    readings = jobs.reading_stream(spark, tables, "dock_readings.parquet")
+    readings = jobs.reading_stream(spark, *_landing(spark, tables, "dock_readings"))
     _await(jobs.stream_hourly_rollup(readings, f"{work}/hourly", f"{work}/checkpoint", catch_up=True))
     return spark.read.parquet(f"{work}/hourly").select(*FACT_COLUMNS)
 
@@ -58,7 +64,7 @@ def stream_load_counts_report(spark: SparkSession, tables: str) -> DataFrame:
     """Readings per poll time counted by the streaming job."""
     prepare_session(spark)
     work = shared_work_dir(spark, "stream-counts")
-    readings = jobs.reading_stream(spark, tables, "dock_readings.parquet")
+    readings = jobs.reading_stream(spark, *_landing(spark, tables, "dock_readings"))
     _await(jobs.stream_load_counts(readings, f"{work}/counts", f"{work}/checkpoint", catch_up=True))
     return jobs.read_load_counts(spark, f"{work}/counts")
 
@@ -67,7 +73,7 @@ def stream_status_changes_report(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly status-change alerts emitted by the streaming job."""
     prepare_session(spark)
     work = shared_work_dir(spark, "stream-alerts")
-    readings = jobs.reading_stream(spark, tables, "dock_readings.parquet")
+    readings = jobs.reading_stream(spark, *_landing(spark, tables, "dock_readings"))
     _await(jobs.stream_status_changes(readings, f"{work}/hourly", f"{work}/alerts", f"{work}/checkpoint", catch_up=True))
     return jobs.read_status_changes(spark, f"{work}/alerts")
 

@@ -12,6 +12,7 @@ from compare import assert_same_rows, spark_rows
 from dockpulse.operators.rollup import hourly_history
 from dockpulse.plans.ingest import LoadPaths, RawHistory
 from dockpulse.plans.refresh import MartPaths
+from dockpulse.reports import streams
 from dockpulse.sources import feed
 from dockpulse.sources.tables import read_version, scan_readings, scan_table, table_path
 from dockpulse.streaming import jobs
@@ -72,3 +73,21 @@ def test_a_restarted_ingest_appends_each_file_once(spark, tables_root, work):
             query.awaitTermination()
     columns = ["id", "ingested_at", "lat", "commonName"]
     assert_same_rows(_rows(spark.read.parquet(f"{work}/raw").select(columns)), _rows(feed.parse_payloads(payloads).select(columns)))
+
+
+@pytest.fixture
+def in_parts(spark, tables_root, scratch):
+    """Tables that are folders of several files each."""
+    folder = f"{scratch}/parts-{uuid.uuid4().hex}"
+    for name in ("dock_readings", "feed_payloads"):
+        scan_table(spark, f"{tables_root}/sf0.001", name).repartition(3).write.parquet(table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize("report", [
+    streams.stream_hourly_rollup_report, streams.stream_load_counts_report, streams.stream_status_changes_report,
+])
+def test_a_table_in_several_files_is_streamed_whole(spark, tables_root, in_parts, report):
+    expected = _rows(report(spark, f"{tables_root}/sf0.001"))
+    assert expected
+    assert_same_rows(_rows(report(spark, in_parts)), expected)
