@@ -35,7 +35,7 @@ def stream_ingest_polls_report(spark: SparkSession, tables: str) -> DataFrame:
     """Landed files appended to a raw table by the streaming loader."""
     prepare_session(spark)
     work = shared_work_dir(spark, "stream-ingest")
-    payloads = jobs.payload_stream(spark, tables, "feed_payloads.parquet")
+    payloads = jobs.payload_stream(spark, *_landing(spark, tables, "feed_payloads"))
     _await(*jobs.stream_ingest(payloads, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint", catch_up=True))
     return spark.read.parquet(f"{work}/raw").select(*RAW_COLUMNS)
 
