@@ -86,7 +86,7 @@ def in_parts(spark, tables_root, scratch):
 
 @pytest.mark.parametrize("report", [
     streams.stream_hourly_rollup_report, streams.stream_load_counts_report, streams.stream_status_changes_report,
-    streams.stream_ingest_polls_report,
+    streams.stream_ingest_polls_report, streams.stream_refresh_marts_report,
 ])
 def test_a_table_in_several_files_is_streamed_whole(spark, tables_root, in_parts, report):
     expected = _rows(report(spark, f"{tables_root}/sf0.001"))
