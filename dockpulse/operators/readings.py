@@ -9,8 +9,11 @@ from dockpulse.functions.measures import whole_number
 from dockpulse.functions.properties import first_entry, first_value, property_keys
 from dockpulse.functions.timefns import POLL_MINUTES, floor_slot, micros
 from dockpulse.schemas import PROPERTY_KEYS, RAW_COLUMNS
+from dockpulse.session import checkpoint_root
 
 COUNT_KEYS = ("NbBikes", "NbStandardBikes", "NbEBikes", "NbEmptyDocks", "NbDocks")
+# Repeated stations and times that every task can hold, some 200 MB; with more, all readings are compared.
+HELD_REPEATS = 4_000_000
 
 
 def with_property(df: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
@@ -21,12 +24,24 @@ def with_property(df: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
     return tmp.select(*df.columns, *(first_value(props, F.col("_keys"), k).alias(n) for k, n in pairs))
 
 
-def deduplicate_readings(raw: DataFrame) -> DataFrame:
-    """One row per distinct reading, equal in every column (NULLs equal).
+def _by_repeats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readings that are the only one of their station and time, and the others, which may have copies.
 
-    Map-side partial aggregation drops local copies before the shuffle.
+    Only hashes of station and time are shuffled to tell them apart.
     """
-    return raw.select(*RAW_COLUMNS).dropDuplicates()
+    checkpoint_root(raw.sparkSession)
+    hashed = raw.select(*RAW_COLUMNS, F.xxhash64("id", "ingested_at").alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash").checkpoint()
+    if repeated.count() > HELD_REPEATS:
+        return raw.select(*RAW_COLUMNS).where(F.lit(False)), raw.select(*RAW_COLUMNS)
+    single, others = (hashed.join(F.broadcast(repeated), "_hash", how) for how in ("left_anti", "left_semi"))
+    return single.select(*RAW_COLUMNS), others.select(*RAW_COLUMNS)
+
+
+def deduplicate_readings(raw: DataFrame) -> DataFrame:
+    """One row per distinct reading, equal in every column (NULLs equal)."""
+    single, others = _by_repeats(raw)
+    return single.unionByName(others.dropDuplicates())
 
 
 def copies_per_reading(raw: DataFrame) -> DataFrame:
