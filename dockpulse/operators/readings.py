@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.measures import whole_number
@@ -44,9 +44,25 @@ def deduplicate_readings(raw: DataFrame) -> DataFrame:
     return single.unionByName(others.dropDuplicates())
 
 
+def _digest() -> Column:
+    """A digest of a whole reading: equal for rows that are equal in every column, and else different."""
+    # Adding zero makes a negative zero an ordinary one, as which it counts in comparisons.
+    columns = [(F.col(name) + F.lit(0.0)).alias(name) if name in ("lat", "lon") else F.col(name) for name in RAW_COLUMNS]
+    text = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(text, 256))
+
+
 def copies_per_reading(raw: DataFrame) -> DataFrame:
-    """Each distinct reading with its number of identical rows."""
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+    """Each distinct reading's station, time and day, whether it lacks properties, and its number of identical rows.
+
+    Readings are told apart by a digest, so that their long property lists
+    are neither shuffled nor held in memory.
+    """
+    props = F.col("additionalProperties")
+    short = ["id", "ingested_at", "ingest_date", (props.isNull() | (F.size(props) == 0)).alias("empty")]
+    single, others = _by_repeats(raw)
+    counted = others.select(*short, _digest().alias("_digest")).groupBy("id", "ingested_at", "ingest_date", "empty", "_digest")
+    return single.select(*short, F.lit(1).cast("long").alias("copies")).unionByName(counted.agg(F.count("*").alias("copies")).drop("_digest"))
 
 
 def duplicate_readings(raw: DataFrame) -> DataFrame:
@@ -56,16 +72,12 @@ def duplicate_readings(raw: DataFrame) -> DataFrame:
 
 def daily_load_stats(raw: DataFrame) -> DataFrame:
     """Per ingest day: rows, stations, poll times, duplicate rows, empty lists."""
-    props = F.col("additionalProperties")
-    distinct = copies_per_reading(raw).withColumn(
-        "_empty", props.isNull() | (F.size(props) == 0)
-    )
-    return distinct.groupBy("ingest_date").agg(
+    return copies_per_reading(raw).groupBy("ingest_date").agg(
         F.sum("copies").alias("readings"),
         F.countDistinct("id").alias("stations"),
         F.countDistinct("ingested_at").alias("poll_times"),
         (F.sum("copies") - F.count("*")).alias("duplicate_rows"),
-        F.sum(F.when(F.col("_empty"), F.col("copies")).otherwise(0)).cast("long").alias("empty_property_lists"),
+        F.sum(F.when(F.col("empty"), F.col("copies")).otherwise(0)).cast("long").alias("empty_property_lists"),
     )
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from compare import assert_same_rows, spark_rows
 from dockpulse.operators import readings
-from dockpulse.operators.readings import deduplicate_readings
+from dockpulse.operators.readings import copies_per_reading, daily_load_stats, deduplicate_readings
 from dockpulse.schemas import RAW_READINGS
 
 DAY = dt.date(2026, 3, 9)
@@ -17,6 +17,26 @@ def _reading(name="Quay", place="BikePoint", lat=51.5, properties=(("NbBikes", "
     return ("a", None, name, place, lat, 0.1, None if properties is None else list(properties), time, DAY)
 
 
+def test_readings_that_differ_slightly_are_no_copies(spark):
+    rows = [
+        _reading(), _reading(), _reading(lat=0.0), _reading(lat=-0.0), _reading(name=None, place="x"), _reading(name="x", place=None),
+        _reading(properties=None), _reading(properties=()), _reading(properties=[("k", None, None)]), _reading(properties=[(None, "k", None)]),
+        _reading(properties=[None]), _reading(properties=[("NbBikes", "3", TIME)]), _reading(properties=[("NbBikes", "3", TIME + dt.timedelta(microseconds=1))]),
+        _reading(time=TIME + dt.timedelta(microseconds=1)), _reading(name='Quay","placeType":"BikePoint'),
+    ]
+    raw = spark.createDataFrame(rows, RAW_READINGS)
+    assert [tuple(row) for row in daily_load_stats(raw).collect()] == [(DAY, 15, 1, 2, 2, 2)]
+    assert deduplicate_readings(raw).count() == 13
+    assert_same_rows(spark_rows(deduplicate_readings(raw))[1], spark_rows(raw.dropDuplicates())[1])
+
+
+def test_counting_copies_does_not_shuffle_properties(spark):
+    raw = spark.createDataFrame([_reading()], RAW_READINGS)
+    plan = copies_per_reading(raw)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = "".join(line for line in plan.splitlines() if "Aggregate" in line)
+    assert "additionalProperties" not in grouped
+
+
 def test_only_repeated_readings_are_compared_whole(spark, monkeypatch):
     raw = spark.createDataFrame([_reading(), _reading(), _reading(name="x")], RAW_READINGS)
     plan = deduplicate_readings(raw)._jdf.queryExecution().optimizedPlan().toString()
