@@ -6,7 +6,7 @@ import datetime as dt
 
 from compare import assert_same_rows, spark_rows
 from dockpulse.operators import readings
-from dockpulse.operators.readings import copies_per_reading, daily_load_stats, deduplicate_readings
+from dockpulse.operators.readings import copies_per_reading, daily_load_stats, deduplicate_readings, duplicate_readings
 from dockpulse.schemas import RAW_READINGS
 
 DAY = dt.date(2026, 3, 9)
@@ -25,6 +25,7 @@ def test_readings_that_differ_slightly_are_no_copies(spark):
         _reading(time=TIME + dt.timedelta(microseconds=1)), _reading(name='Quay","placeType":"BikePoint'),
     ]
     raw = spark.createDataFrame(rows, RAW_READINGS)
+    assert_same_rows(spark_rows(duplicate_readings(raw))[1], [("a", TIME, 2), ("a", TIME, 2)])
     assert [tuple(row) for row in daily_load_stats(raw).collect()] == [(DAY, 15, 1, 2, 2, 2)]
     assert deduplicate_readings(raw).count() == 13
     assert_same_rows(spark_rows(deduplicate_readings(raw))[1], spark_rows(raw.dropDuplicates())[1])
