@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, spark_rows
 from dockpulse.plans import refresh, upkeep
 from dockpulse.plans.ingest import LoadPaths, RawHistory
-from dockpulse.sources.tables import publish_version, read_version, scan_table, table_path
+from dockpulse.sources.tables import publish_table, publish_version, read_version, scan_table, table_path
 
 
 @pytest.fixture
@@ -84,3 +84,13 @@ def test_each_load_is_checked_once(spark, stores, monkeypatch):
     assert rows.count() == history.read(spark, F.col("load_batch") == 1, archived=False).count()
     whole = report(refresh.stage_readings(history.read(spark)), refresh.quality.STAGING_CHECKS).collect()
     assert sorted(tuple(row.values()) for row in found) == sorted(tuple(row) for row in whole)
+
+
+def test_days_are_written_without_sorting_all_rows(spark, scratch):
+    # A task keeps the files of its days open; days beyond the limit still get all their rows.
+    days = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) + 6
+    assert days > 31
+    rows = spark.range(0, 5 * days, 1, 1).selectExpr("id", f"date_add(date'2026-01-01', cast(id % {days} as int)) as ingest_date")
+    publish_table(rows, f"{scratch}/many-days", partition_by=("ingest_date",))
+    stored = spark.read.parquet(f"{scratch}/many-days")
+    assert sorted(map(tuple, stored.select("id", "ingest_date").collect())) == sorted(map(tuple, rows.collect()))
