@@ -63,7 +63,8 @@ class DerivedTables:
         if day is None:
             rows.write.parquet(folder)
             return [part(name, None, folder, rows.sparkSession.read.schema(rows.schema).parquet(folder).count(), load)]
-        rows.withColumn(_DAY, day).repartition(_DAY, F.xxhash64(rows.columns[0])).write.partitionBy(_DAY).parquet(folder)
+        # Tasks write what they hold to its days; whole readings are too long to shuffle for it.
+        rows.withColumn(_DAY, day).write.partitionBy(_DAY).parquet(folder)
         written = rows.sparkSession.read.schema(T.StructType().add(_DAY, "date")).parquet(folder)
         return [part(name, row[0], f"{folder}/{_DAY}={row[0]}", row[1], load) for row in written.groupBy(_DAY).count().collect()]
 

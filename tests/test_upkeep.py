@@ -94,3 +94,14 @@ def test_days_are_written_without_sorting_all_rows(spark, scratch):
     publish_table(rows, f"{scratch}/many-days", partition_by=("ingest_date",))
     stored = spark.read.parquet(f"{scratch}/many-days")
     assert sorted(map(tuple, stored.select("id", "ingest_date").collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_rows_are_stored_by_the_tasks_that_hold_them(spark, scratch):
+    rows = spark.range(0, 40, 1, 4).selectExpr("cast(id as string) as id", "date_add(date'2026-01-01', cast(id % 2 as int)) as ingest_date")
+    parts = upkeep.DerivedTables(f"{scratch}/stored-{uuid.uuid4().hex}").write(rows, upkeep.READINGS, 3)
+    assert sorted((part.day, part.row_count) for part in parts) == [(dt.date(2026, 1, 1), 20), (dt.date(2026, 1, 2), 20)]
+    files: dict[str, set] = {}
+    for part in parts:
+        for row in spark.read.parquet(part.folder).select("id", F.input_file_name().alias("file")).collect():
+            files.setdefault(row.file, set()).add(int(row.id))
+    assert sorted(map(sorted, files.values())) == sorted(list(range(at + day, at + 10, 2)) for at in range(0, 40, 10) for day in (0, 1))
