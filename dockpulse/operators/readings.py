@@ -14,6 +14,8 @@ from dockpulse.session import checkpoint_root
 COUNT_KEYS = ("NbBikes", "NbStandardBikes", "NbEBikes", "NbEmptyDocks", "NbDocks")
 # Repeated stations and times that every task can hold, some 200 MB; with more, all readings are compared.
 HELD_REPEATS = 4_000_000
+# Hashes that a task counts at a time, some 170 MB.
+COUNTED_HASHES = 500_000
 
 
 def with_property(df: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
@@ -24,6 +26,15 @@ def with_property(df: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
     return tmp.select(*df.columns, *(first_value(props, F.col("_keys"), k).alias(n) for k, n in pairs))
 
 
+def _dealt_hashes(raw: DataFrame) -> DataFrame:
+    """A hash of each reading's station and time, equal ones together, in parts that stay small however many there are.
+
+    Nearly all differ, so counting them before the shuffle would only fill memory.
+    """
+    parts = raw.count() // COUNTED_HASHES + 1
+    return raw.select(F.xxhash64("id", "ingested_at").alias("_hash")).repartition(parts, "_hash")
+
+
 def _by_repeats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Readings that are the only one of their station and time, and the others, which may have copies.
 
@@ -31,7 +42,7 @@ def _by_repeats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     checkpoint_root(raw.sparkSession)
     hashed = raw.select(*RAW_COLUMNS, F.xxhash64("id", "ingested_at").alias("_hash"))
-    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash").checkpoint()
+    repeated = _dealt_hashes(raw).groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash").checkpoint()
     if repeated.count() > HELD_REPEATS:
         return raw.select(*RAW_COLUMNS).where(F.lit(False)), raw.select(*RAW_COLUMNS)
     single, others = (hashed.join(F.broadcast(repeated), "_hash", how) for how in ("left_anti", "left_semi"))

@@ -45,3 +45,12 @@ def test_only_repeated_readings_are_compared_whole(spark, monkeypatch):
     # With too many copies to hold in every task, the result is the same.
     monkeypatch.setattr(readings, "HELD_REPEATS", 0)
     assert_same_rows(spark_rows(deduplicate_readings(raw))[1], spark_rows(raw.dropDuplicates())[1])
+
+
+def test_hashes_are_counted_in_small_parts(spark, monkeypatch):
+    rows = [_reading(time=TIME + dt.timedelta(minutes=minute)) for minute in range(400)]
+    raw = spark.createDataFrame([*rows, rows[7]], RAW_READINGS)
+    monkeypatch.setattr(readings, "COUNTED_HASHES", 20)
+    sizes = readings._dealt_hashes(raw).rdd.glom().map(len).collect()
+    assert sum(sizes) == 401 and max(sizes) < 60
+    assert_same_rows(spark_rows(duplicate_readings(raw))[1], [("a", rows[7][7], 2)])
