@@ -22,6 +22,9 @@ from dockpulse.operators.snapshot import latest_snapshot
 from dockpulse.operators.staging import stage_readings
 from dockpulse.schemas import FACT_COLUMNS, FACT_KEYS
 
+_STATION_HOUR = ("bike_point_id", "hour_timestamp")
+
+
 def _day():
     return F.make_dt_interval(hours=F.lit(WINDOW_HOURS))
 
@@ -46,21 +49,19 @@ def _segment_starts(runs: DataFrame) -> DataFrame:
 
 
 def segment_partials(raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """Fact partials per group, hour and segment, with first/last reading time."""
+    """Fact partials per group, hour and segment; those of a station's hour are in one partition."""
     staged = stage_readings(raw).withColumn("_hour", floor_hour(F.col("ingested_at")))
     starts = _segment_starts(runs)
     cut = staged.join(starts, "_hour", "left")
     seg = F.coalesce(F.array_max(F.filter(F.col("_edges"), lambda e: e <= F.col("ingested_at"))), F.col("_hour"))
     segmented = cut.withColumn("_seg", seg).drop("_edges", "_hour")
-    return reading_partials(
-        segmented, "_seg", extra_aggs=(F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last"))
-    )
+    return reading_partials(segmented, "_seg", together=_STATION_HOUR)
 
 
-def _newest_hour_runs(parts: DataFrame, runs: DataFrame) -> DataFrame:
+def _newest_hour_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """(tick, station, hour) for each run and the newest hour it can see."""
-    hours = parts.groupBy("bike_point_id", "hour_timestamp").agg(
-        F.min("_first").alias("first_x"), F.max("_last").alias("last_x")
+    hours = raw.groupBy(F.col("id").alias("bike_point_id"), floor_hour(F.col("ingested_at")).alias("hour_timestamp")).agg(
+        F.min("ingested_at").alias("first_x"), F.max("ingested_at").alias("last_x")
     )
     w = Window.partitionBy("bike_point_id").orderBy("hour_timestamp")
     spans = hours.withColumn("next_first", F.lead("first_x").over(w))
@@ -79,16 +80,20 @@ def _newest_hour_runs(parts: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def snapshot_at_ticks(raw: DataFrame, ticks: DataFrame) -> DataFrame:
-    """The snapshot each run would have published, one row per (tick, station)."""
+    """The snapshot each run would have published, one row per (tick, station).
+
+    A run sees one newest hour of each station, so all that follows the join
+    stays within the partition of that station's hour.
+    """
     runs = run_ticks(ticks)
     parts = segment_partials(raw, runs)
-    newest = _newest_hour_runs(parts, runs)
-    visible = newest.join(parts, ["bike_point_id", "hour_timestamp"]).where(
+    newest = _newest_hour_runs(raw, runs)
+    visible = newest.join(parts, list(_STATION_HOUR)).where(
         (F.col("_seg") >= F.col("as_of") - _day()) & (F.col("_seg") <= F.col("as_of"))
     )
     merged = visible.groupBy("tick_id", "as_of", *FACT_KEYS).agg(*merge_partials())
     fact = finish(merged, "tick_id", "as_of")
-    return latest_snapshot(fact, "tick_id").select("tick_id", "as_of", *FACT_COLUMNS)
+    return latest_snapshot(fact, "tick_id", "hour_timestamp").select("tick_id", "as_of", *FACT_COLUMNS)
 
 
 def snapshot_at_tick_simple(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
