@@ -1,13 +1,16 @@
 """Groups of stations with a similar typical day, by k-means.
 
 Candidate centres come from many starts on a bounded sample of profiles; the
-best of them are then refined over all stations until nothing improves.  Each
-refinement is one aggregation to a row per group.
+best of them are then refined together over all stations until nothing improves.
+Each refinement is one pass, in which a task returns its groups' sums.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,15 +65,37 @@ def _assigned(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
         "usage_group", (F.array_position("squares", F.col("square")) - 1).cast("int")).drop("squares")
 
 
-def _refined(profiles: DataFrame, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    error = np.inf
-    while True:
-        means = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
-        groups = _assigned(profiles, centres).groupBy("usage_group").agg(F.sum("square").alias("square"), means.alias("centre")).orderBy("usage_group").collect()
-        total = sum(group.square for group in groups)
-        if total >= error * (1 - 1e-9):
-            return total, centres
-        error, centres = total, np.array([group.centre for group in groups])
+def _group_sums(profiles: DataFrame, starts: list[np.ndarray]) -> list[np.ndarray]:
+    """For each start a row per centre: its stations, the sum of their squared distances, and the sums of their profiles."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((len(centres), 2 + HOURS)) for centres in starts]
+        for batch in batches:
+            points = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, HOURS)
+            for total, centres in zip(totals, starts):
+                nearest, squares = _nearest(points, centres)
+                np.add.at(total, nearest, np.column_stack([np.ones(len(points)), squares, points]))
+        yield pa.RecordBatch.from_pydict({"start": range(len(starts)), "sums": [total.ravel() for total in totals]})
+
+    found = [np.zeros((len(centres), 2 + HOURS)) for centres in starts]
+    for row in profiles.select("profile").mapInArrow(sums, "start long, sums array<double>").collect():
+        found[row.start] += np.reshape(row.sums, (-1, 2 + HOURS))
+    return found
+
+
+def _refined(profiles: DataFrame, starts: list[np.ndarray]) -> np.ndarray:
+    """The best centres that any of the starts leads to."""
+    errors, ended = [np.inf] * len(starts), []
+    while starts:
+        going = []
+        for error, centres, sums in zip(errors, starts, _group_sums(profiles, starts)):
+            total, used = sums[:, 1].sum(), sums[sums[:, 0] > 0]
+            if total >= error * (1 - 1e-9):
+                ended.append((total, centres))
+            else:
+                going.append((total, used[:, 2:] / used[:, :1]))
+        errors, starts = [total for total, _ in going], [centres for _, centres in going]
+    return min(ended, key=lambda end: end[0])[1]
 
 
 def usage_groups(hour_of_day_profile: DataFrame, groups: int = MAX_GROUPS, seed: int = 1) -> DataFrame:
@@ -87,7 +112,7 @@ def usage_groups(hour_of_day_profile: DataFrame, groups: int = MAX_GROUPS, seed:
     random = np.random.default_rng(seed)
     starts = sorted((_started(sample, groups, random) for _ in range(STARTS)), key=lambda start: start[0])
     distinct = {round(error, 6): centres for error, centres in reversed(starts)}
-    _, centres = min((_refined(profiles, distinct[error]) for error in sorted(distinct)[:REFINED]), key=lambda refined: refined[0])
+    centres = _refined(profiles, [distinct[error] for error in sorted(distinct)[:REFINED]])
     assigned = _assigned(profiles, centres).drop("square")
     means = assigned.groupBy("usage_group").agg(F.count("*").alias("group_size"), F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS))).alias("centre"))
     return every.select("bike_point_id").join(assigned.join(means, "usage_group"), "bike_point_id", "left").select(

@@ -82,3 +82,14 @@ def test_groups_of_made_up_stations(spark, stations, groups):
     points = np.array([profile for profile in expected.values() if profile is not None])
     found = usage.usage_groups(spark.createDataFrame(rows, SCHEMA), groups).collect()
     check(found, expected, groups, least_error(points, groups) if len(points) else 0.0)
+
+
+def test_all_starts_are_refined_together(spark):
+    points = np.random.default_rng(5).uniform(0, 100, (60, 24))
+    profiles = spark.createDataFrame([(point.tolist(),) for point in points], "profile array<double>").repartition(3)
+    starts = [points[:3], points[10:14], np.vstack([points[20:22], np.full((1, 24), 1e6)])]
+    for centres, sums in zip(starts, usage._group_sums(profiles, starts)):
+        squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+        for group, (count, error, *total) in enumerate(sums):
+            own = squares.argmin(axis=1) == group
+            assert count == own.sum() and error == pytest.approx(squares[own, group].sum()) and total == pytest.approx(points[own].sum(axis=0))
