retire_raw_days: compute the hourly figures of old days once

Symptom: Retiring days parsed the whole raw history four times: to count hours, to write the archive, and twice to compare the archive.
Evidence: Over 0.11 GB the query read 10.8 million rows for 1.7 million readings and shuffled 270 MB.
Fix: The hourly figures are stored once; the archive is written from them and compared with them in one pass instead of two.
Effect: at 1 GB of input CPU 921 -> 616 s, shuffle 2.87 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 2.73 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4672 -> 2349 s, shuffle 17.45 -> 7.71 GB, spill 0.07 -> 0.01 GB, read 44.94 -> 16.62 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 1007 -> 940 MB; with hot keys, at 1 GB of input CPU 1151 -> 572 s, shuffle 5.21 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 2.81 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -68,29 +68,39 @@ class RetiringHistory:
         return finish(partials.groupBy(*FACT_KEYS).agg(*merge_partials())).select(*FACT_COLUMNS)
 
 
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows, each equally often; nulls equal nulls."""
+    both = one.withColumn("_n", F.lit(1)).unionByName(other.withColumn("_n", F.lit(-1)))
+    return both.groupBy(*one.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty()
+
+
 def retire_days(spark: SparkSession, history: RetiringHistory, as_of: dt.datetime, keep_days: int = 3) -> DataFrame:
     """Retire the days more than ``keep_days`` before that of ``as_of``; returns one row per stored day.
 
-    A day's archive is written and compared with its readings before the day
-    is taken off the list, which happens in one step.  A run that stops
-    earlier leaves all readings in place.  Text that isn't a number in any
-    count fails the run.  The folders of retired days are no longer read and
-    can be removed by whoever owns the storage.
+    The readings' hourly figures are computed once.  A day's archive is
+    written from them and compared with them before the day is taken off the
+    list, which happens in one step.  A run that stops earlier leaves all
+    readings in place.  Text that isn't a number in any count fails the run.
+    The folders of retired days are no longer read and can be removed by
+    whoever owns the storage.
     """
     if keep_days < 1:
         raise ValueError("at least one day has to be kept")
     before = as_of.date() - dt.timedelta(days=keep_days)
     known = history.days(spark).where("retired")
-    partials = reading_partials(stage_readings(history.read(spark)).withColumn(_DAY, F.to_date("ingested_at")), _DAY)
-    readings = history.read(spark).groupBy(_DAY).agg(F.count("*").alias("readings"))
-    # Finishing the rows computes every count, so that junk fails here.
-    hours = finish(partials, _DAY).checkpoint().groupBy(_DAY).agg(F.count("*").alias("hourly_rows"))
-    listed = readings.join(hours, _DAY).select(F.col(_DAY).alias("day"), "readings", "hourly_rows", (F.col(_DAY) < F.lit(before)).alias("retired")).checkpoint()
+    raw = history.read(spark)
+    # Storing the partials computes every count, so that junk fails here.
+    partials = reading_partials(stage_readings(raw).withColumn(_DAY, F.to_date("ingested_at")), _DAY).checkpoint()
+    readings = raw.groupBy(_DAY).agg(F.count("*").alias("readings"))
+    # Install dates out of range fail when rows are finished; a figure from them has to be stored for that.
+    hours = finish(partials, _DAY).groupBy(_DAY).agg(F.count("*").alias("hourly_rows"), F.max("install_timestamp").alias("_installed"))
+    listed = readings.join(hours, _DAY).select(
+        F.col(_DAY).alias("day"), "readings", "hourly_rows", (F.col(_DAY) < F.lit(before)).alias("retired"), "_installed").checkpoint().drop("_installed")
     if not listed.where("retired").isEmpty():
         old = partials.where(F.col(_DAY) < F.lit(before))
         publish_table(old, history.archive, partition_by=(_DAY,), dynamic=True)
         stored = spark.read.parquet(history.archive).join(listed.where("retired").select(F.col("day").alias(_DAY)), _DAY, "left_semi").select(old.columns)
-        if not old.exceptAll(stored).isEmpty() or not stored.exceptAll(old).isEmpty():
+        if not _same_rows(old, stored):
             raise RuntimeError("the archive differs from the readings; no day was retired")
         publish_version(known.unionByName(listed).coalesce(1), f"{history.root}/days")
     return known.unionByName(listed)

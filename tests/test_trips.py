@@ -13,6 +13,7 @@ from compare import assert_same_rows, spark_rows
 from dockpulse.operators.rollup import hourly_history
 from dockpulse.operators.trips import demand_forecast
 from dockpulse.plans import retire
+from dockpulse.schemas import RAW_READINGS
 from dockpulse.sources.tables import scan_readings, scan_table
 
 AS_OF = dt.datetime(2026, 3, 16)
@@ -62,3 +63,40 @@ def test_retired_days_stay_in_the_hourly_history(spark, tables_root, scratch, mo
     assert_same_rows(spark_rows(retire.retire_days(spark, history, AS_OF))[1], report)
     history.add(raw.where(late))
     assert_same_rows(spark_rows(history.hours(spark))[1], spark_rows(hourly_history(raw))[1])
+
+
+@pytest.fixture
+def few_readings(spark):
+    """Readings made up for the test: one that came twice, and one without name, position or properties."""
+    counts = [(key, value, None) for key, value in (("NbBikes", "3"), ("NbEmptyDocks", "4"), ("NbDocks", "7"), ("InstallDate", "1278947280000"))]
+    rows = [("BikePoints_1", "Kiosk", 51.5, -0.1, counts, dt.datetime(2026, 3, day, 8)) for day in (10, 10, 11, 15)]
+    rows.append(("BikePoints_2", None, None, None, None, dt.datetime(2026, 3, 10, 9)))
+    return spark.createDataFrame([(at, None, name, None, lat, lon, props, when, when.date()) for at, name, lat, lon, props, when in rows], RAW_READINGS)
+
+
+def test_old_days_are_archived_without_computing_them_again(spark, scratch, few_readings, monkeypatch):
+    history, read, publish = retire.RetiringHistory(f"{scratch}/retire-{uuid.uuid4().hex}"), [], retire.publish_table
+    history.add(few_readings)
+
+    def damaged(frame, *args, **options):
+        read.extend(frame.inputFiles())
+        publish(frame.where("common_name is not null"), *args, **options)
+
+    monkeypatch.setattr(retire, "publish_table", damaged)
+    with pytest.raises(RuntimeError, match="archive differs"):
+        retire.retire_days(spark, history, AS_OF)
+    monkeypatch.undo()
+    assert not read and history.read(spark).count() == 5
+
+    days = sorted(map(tuple, retire.retire_days(spark, history, AS_OF).collect()))
+    assert days == [(dt.date(2026, 3, 10), 3, 2, True), (dt.date(2026, 3, 11), 1, 1, True), (dt.date(2026, 3, 15), 1, 1, False)]
+    assert_same_rows(spark_rows(history.hours(spark))[1], spark_rows(hourly_history(few_readings))[1])
+
+
+def test_an_install_date_out_of_range_retires_nothing(spark, scratch, few_readings):
+    history = retire.RetiringHistory(f"{scratch}/retire-{uuid.uuid4().hex}")
+    far = F.transform("additionalProperties", lambda entry: entry.withField("value", F.when(entry.key == "InstallDate", str(2**62)).otherwise(entry.value)))
+    history.add(few_readings.withColumn("additionalProperties", far))
+    with pytest.raises(Exception, match="overflow"):
+        retire.retire_days(spark, history, AS_OF).collect()
+    assert history.read(spark).count() == 5 and history.days(spark).isEmpty()
