@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 import uuid
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from dockpulse.operators.probes import nearest_station
+from dockpulse.functions.geo import haversine_m
+from dockpulse.operators import probes
 from dockpulse.plans import history as hist
 from dockpulse.plans import ingest
 from dockpulse.sources import feed
@@ -73,7 +76,32 @@ def test_merged_loads_equal_a_rebuild(spark, tables_root, scratch, order):
 def test_nearest_station_across_longitude_180(spark):
     stations = spark.createDataFrame(
         [("near", "Beyond the line", 10.0, -179.9999), ("far", "On this side", 10.0, 179.998)], "bike_point_id string, common_name string, lat double, lon double")
-    probes = spark.createDataFrame([(1, 10.0, 179.9999), (2, 10.0, -179.99995), (3, -40.0, 20.0)], "probe_id long, lat double, lon double")
-    found = {row.probe_id: row for row in nearest_station(probes, stations).collect()}
+    clicks = spark.createDataFrame([(1, 10.0, 179.9999), (2, 10.0, -179.99995), (3, -40.0, 20.0)], "probe_id long, lat double, lon double")
+    found = {row.probe_id: row for row in probes.nearest_station(clicks, stations).collect()}
     assert {probe: row.bike_point_id for probe, row in found.items()} == {1: "near", 2: "near", 3: "far"}
     assert found[1].distance_m == pytest.approx(21.9, abs=0.1)
+
+
+@pytest.mark.parametrize("held", [probes.HELD_STATIONS, 0])
+def test_nearest_station_equals_comparing_all(spark, monkeypatch, held):
+    """Dense and lonely stations, shared spots, poles and longitude 180, with few stations and with too many to hold."""
+    monkeypatch.setattr(probes, "HELD_STATIONS", held)
+    draw = random.Random(7)
+    town = [(51.5 + draw.gauss(0, 0.01), -0.1 + draw.gauss(0, 0.01)) for _ in range(150)]
+    globe = [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(60)] + [(90.0, 0.0), (-89.9999, 10.0), (0.0, 180.0), (-0.0, -180.0), (float("nan"), 0.0)]
+    stations = spark.createDataFrame(
+        [(f"s{n}", f"Station {n}", lat, lon) for n, (lat, lon) in enumerate([*town, *globe, *town[:20]])] + [("none", None, None, 1.0)],
+        "bike_point_id string, common_name string, lat double, lon double")
+    clicks = [*town[:40], *((lat + draw.gauss(0, 0.002), lon) for lat, lon in town), *((-lat, lon) for lat, lon in globe), (51.5, None), (float("nan"), 1.0)]
+    asked = spark.createDataFrame([(n, lat, lon) for n, (lat, lon) in enumerate([*clicks, *town[:5]])] + [(0, *town[0])], "probe_id long, lat double, lon double")
+
+    pairs = asked.distinct().where("lat is not null and lon is not null").crossJoin(stations.where("lat is not null").withColumnsRenamed({"lat": "y", "lon": "x"}))
+    pairs = pairs.withColumn("d", haversine_m(F.col("lat"), F.col("lon"), F.col("y"), F.col("x")))
+    best = pairs.withColumn("best", F.min("d").over(Window.partitionBy("probe_id"))).where("d <= best + 1e-6")
+    expected = best.groupBy("probe_id").agg(F.min("bike_point_id"), F.min_by("common_name", "bike_point_id"), F.min("best"))
+    found = probes.nearest_station(asked, stations)
+    assert_same_rows(spark_rows(found)[1], spark_rows(expected.toDF(*found.columns))[1])
+    if held:
+        # A position's distances are compared where it is: only the positions are shuffled, not what they are paired with.
+        ran, _, _ = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")
+        assert ran.count("hashpartitioning(_spot") == 1
