@@ -26,32 +26,35 @@ def with_property(df: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
     return tmp.select(*df.columns, *(first_value(props, F.col("_keys"), k).alias(n) for k, n in pairs))
 
 
-def _dealt_hashes(raw: DataFrame) -> DataFrame:
+def _dealt_hashes(raw: DataFrame, rows: int | None = None) -> DataFrame:
     """A hash of each reading's station and time, equal ones together, in parts that stay small however many there are.
 
     Nearly all differ, so counting them before the shuffle would only fill memory.
     """
-    parts = raw.count() // COUNTED_HASHES + 1
+    parts = (raw.count() if rows is None else rows) // COUNTED_HASHES + 1
     return raw.select(F.xxhash64("id", "ingested_at").alias("_hash")).repartition(parts, "_hash")
 
 
-def _by_repeats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _by_repeats(raw: DataFrame, rows: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Readings that are the only one of their station and time, and the others, which may have copies.
 
     Only hashes of station and time are shuffled to tell them apart.
     """
     checkpoint_root(raw.sparkSession)
     hashed = raw.select(*RAW_COLUMNS, F.xxhash64("id", "ingested_at").alias("_hash"))
-    repeated = _dealt_hashes(raw).groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash").checkpoint()
+    repeated = _dealt_hashes(raw, rows).groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash").checkpoint()
     if repeated.count() > HELD_REPEATS:
         return raw.select(*RAW_COLUMNS).where(F.lit(False)), raw.select(*RAW_COLUMNS)
     single, others = (hashed.join(F.broadcast(repeated), "_hash", how) for how in ("left_anti", "left_semi"))
     return single.select(*RAW_COLUMNS), others.select(*RAW_COLUMNS)
 
 
-def deduplicate_readings(raw: DataFrame) -> DataFrame:
-    """One row per distinct reading, equal in every column (NULLs equal)."""
-    single, others = _by_repeats(raw)
+def deduplicate_readings(raw: DataFrame, rows: int | None = None) -> DataFrame:
+    """One row per distinct reading, equal in every column (NULLs equal).
+
+    The readings are counted first unless their number is given as ``rows``.
+    """
+    single, others = _by_repeats(raw, rows)
     return single.unionByName(others.dropDuplicates())
 
 

@@ -49,6 +49,10 @@ def directory_partials(raw: DataFrame) -> DataFrame:
         ("TerminalName", "terminal_name"), ("Installed", "installed"), ("Locked", "locked"),
         ("Temporary", "temporary"), ("InstallDate", "install_date"),
     ).withColumnRenamed("commonName", "common_name")
+    # Stations seldom change, so readings that agree in everything are merged by hash first; finding
+    # the newest needs a sort.  Readings without a time come before all others, so they stay apart.
+    states = props.groupBy("id", *ATTRIBUTES, "installed", "locked", "temporary", "install_date", F.isnull("ingested_at")).agg(
+        F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("ingested_at"), F.count("*").alias("readings"))
     latest = F.struct(
         _latest_key(["common_name", "terminal_name", "lat", "lon"]).alias("order"),
         F.struct(
@@ -56,11 +60,11 @@ def directory_partials(raw: DataFrame) -> DataFrame:
             F.timestamp_millis(epoch_millis(F.col("install_date"), "InstallDate")).cast("timestamp_ntz").alias("install_timestamp"),
         ).alias("row"),
     )
-    return props.groupBy(F.col("id").alias("bike_point_id")).agg(
+    return states.groupBy(F.col("id").alias("bike_point_id")).agg(
         F.min(latest).alias("latest"),
-        F.min("ingested_at").alias("first_seen"),
+        F.min("first_seen").alias("first_seen"),
         F.max("ingested_at").alias("last_seen"),
-        F.count("*").alias("readings"),
+        F.sum("readings").alias("readings"),
     )
 
 

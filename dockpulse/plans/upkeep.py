@@ -81,8 +81,11 @@ def build_derived(spark: SparkSession, history: RawHistory, load: LoadPaths, tab
     """Build all three tables from the whole raw history."""
     last = read_ledger(spark, load).agg(F.coalesce(F.max(LOAD_COLUMN), F.lit(-1))).first()[0]
     raw = history.read(spark, F.col(LOAD_COLUMN) <= last)
+    directory = tables.write(station_directory(raw), DIRECTORY, last)
+    # The directory has every station's number of readings, so the history isn't read again to count them.
+    rows = spark.read.parquet(*(part.folder for part in directory)).agg(F.coalesce(F.sum("readings"), F.lit(0))).first()[0]
     tables.release(spark, [
-        *tables.write(deduplicate_readings(raw), READINGS, last), *tables.write(station_directory(raw), DIRECTORY, last),
+        *tables.write(deduplicate_readings(raw, rows), READINGS, last), *directory,
         *tables.write(hourly_rollup(stage_readings(raw)), HOURS, last)])
 
 

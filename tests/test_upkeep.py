@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
+from dockpulse.operators.stations import station_directory
 from dockpulse.plans import refresh, upkeep
 from dockpulse.plans.ingest import LoadPaths, RawHistory
+from dockpulse.schemas import RAW_READINGS
 from dockpulse.sources.tables import publish_table, publish_version, read_version, scan_table, table_path
 
 
@@ -105,3 +107,24 @@ def test_rows_are_stored_by_the_tasks_that_hold_them(spark, scratch):
         for row in spark.read.parquet(part.folder).select("id", F.input_file_name().alias("file")).collect():
             files.setdefault(row.file, set()).add(int(row.id))
     assert sorted(map(sorted, files.values())) == sorted(list(range(at + day, at + 10, 2)) for at in range(0, 40, 10) for day in (0, 1))
+
+
+def test_the_history_is_not_read_to_count_it(spark, stores, monkeypatch):
+    _, history, load, tables = stores
+    given, deduplicate = [], upkeep.deduplicate_readings
+    monkeypatch.setattr(upkeep, "deduplicate_readings", lambda raw, *rows: given.extend(rows) or deduplicate(raw, *rows))
+    upkeep.build_derived(spark, history, load, tables)
+    assert given == [history.read(spark).count()]
+
+
+def test_the_directory_merges_equal_readings_before_sorting(spark):
+    """Readings made up for the test: repeated ones, a tie between names, and one without a time."""
+    at = [dt.datetime(2026, 3, day) for day in (1, 2, 3)]
+    rows = [("a", "Old", at[0]), ("a", "Old", at[0]), ("a", "New", at[1]), ("a", "Newer", at[1]), ("b", None, at[0]), ("b", "Named", at[0]),
+            ("c", "Dated", at[2]), ("c", "Undated", None), ("c", "Undated", at[0])]
+    raw = spark.createDataFrame([(key, None, name, None, None, 0.5, None, when, at[0].date()) for key, name, when in rows], RAW_READINGS)
+    found = station_directory(raw)
+    assert sorted((row.bike_point_id, row.common_name, row.first_seen, row.last_seen, row.readings) for row in found.collect()) == [
+        ("a", "New", at[0], at[1], 4), ("b", "Named", at[0], at[0], 2), ("c", "Undated", at[0], at[2], 3)]
+    lowest = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in lowest
